@@ -8,14 +8,20 @@ headers, filtering) stays in JVM expressions.
 
 from __future__ import annotations
 
+import sys
 import zlib
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crawlframe.functions.util import as_col
 
+# Ship this module's code with the UDF itself, so Python workers need only
+# pandas and pyarrow, not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Upper bound on the inflated size of one value.  A record that would inflate
 # beyond it is reported as not inflatable instead of exhausting the worker.
 MAX_INFLATED_BYTES = 1 << 30
@@ -24,6 +30,7 @@ GZIP_MAGIC = b"\x1f\x8b"
 ZLIB_MAGICS = (b"\x78\x01", b"\x78\x9c", b"\x78\xda")
 
 INFLATE_TYPE = "struct<data:binary,ok:boolean,consumed:bigint>"
+RECORD_TYPE = "struct<data:binary,ok:boolean,consumed:bigint,a:int,sep:int,b:int>"
 
 
 def inflate_member(data: bytes | None, wbits: int):
@@ -65,11 +72,42 @@ def _inflate_batch(values: pd.Series, mode: str) -> pd.DataFrame:
     return pd.DataFrame({"data": data, "ok": ok, "consumed": consumed})
 
 
+def blank_lines(data: bytes) -> tuple[int, int, int]:
+    """1-based positions of a record's two blank lines and their width.
+
+    ``a`` is the first CRLF CRLF, else the first LF LF (0 when neither);
+    ``b`` is the next blank line of the same kind after ``a`` (0 when none);
+    ``sep`` is 4 for CRLF and 2 for LF."""
+    a = data.find(b"\r\n\r\n")
+    if a >= 0:
+        b = data.find(b"\r\n\r\n", a + 4)
+        return a + 1, 4, b + 1
+    a = data.find(b"\n\n")
+    if a >= 0:
+        b = data.find(b"\n\n", a + 2)
+        return a + 1, 2, b + 1
+    return 0, 2, 0
+
+
+def _record_batch(values: pd.Series) -> pd.DataFrame:
+    out = _inflate_batch(values, "gzip")
+    spots = [blank_lines(d) if d is not None else (None, None, None) for d in out["data"]]
+    out["a"] = [s[0] for s in spots]
+    out["sep"] = [s[1] for s in spots]
+    out["b"] = [s[2] for s in spots]
+    return out
+
+
 @F.pandas_udf(INFLATE_TYPE)
 def _gzip_member_udf(values: pd.Series) -> pd.DataFrame:
     return _inflate_batch(values, "gzip")
 
 
+@F.pandas_udf(RECORD_TYPE)
+def _record_udf(values: pd.Series) -> pd.DataFrame:
+    return _record_batch(values)
+
+
 @F.pandas_udf(INFLATE_TYPE)
 def _auto_member_udf(values: pd.Series) -> pd.DataFrame:
     return _inflate_batch(values, "auto")
@@ -87,6 +125,13 @@ def inflate_first_member(data, fmt: str = "gzip") -> Column:
     return udf(as_col(data))
 
 
+def inflate_record(data) -> Column:
+    """Struct ``data, ok, consumed, a, sep, b`` of a stored WARC record: the
+    inflated first gzip member and the positions of its two blank lines
+    (see :func:`blank_lines`)."""
+    return _record_udf(as_col(data))
+
+
 def decoded_body(data) -> Column:
     """The inflated first member when the value is complete gzip or zlib
     data, else the value unchanged."""

@@ -12,11 +12,11 @@ A stored WARC record is one gzip member holding::
     <blank line>                  <- B: next blank line of the same kind
     <body bytes>
 
-Only inflating needs Python (:mod:`crawlframe.functions.inflate`); the split
-runs as JVM expressions on the inflated bytes.  The bytes are read as
-ISO-8859-1, where one character is one byte, so ``instr`` positions are byte
-offsets even when the record is not valid UTF-8; header text is then decoded
-as UTF-8 with bad bytes shown as ``?``.  The body keeps its bytes as stored
+Only inflating needs Python (:mod:`crawlframe.functions.inflate`), and the
+same Arrow batch step reports the byte positions of the two blank lines.  The
+split itself runs as JVM expressions on the inflated bytes: binary
+``substring`` cuts the blocks, header text is decoded as UTF-8 with bad bytes
+shown as ``?``, and higher-order functions build the header maps.  The body keeps its bytes as stored
 (not content-decoded), including the record's closing blank line.
 """
 
@@ -26,14 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlframe.functions.headers import header_map_from_lines, split_lines
-from crawlframe.functions.inflate import inflate_first_member
+from crawlframe.functions.inflate import inflate_first_member, inflate_record
 from crawlframe.functions.text import binary_to_text
 
 EMPTY_MAP = "map<string,string>"
 
 RECORD_FIELDS = ["warc_version", "warc_headers", "http_version", "http_status", "headers", "body"]
 
-_TEMP = ["_r_s", "_r_crlf", "_r_lf", "_r_a", "_r_sep", "_r_b", "_r_wl", "_r_hl"]
+_TEMP = ["_r_a", "_r_sep", "_r_b", "_r_wl", "_r_hl"]
 
 
 def decode_bodies(df: DataFrame, col: str = "body", out_col: str | None = None) -> DataFrame:
@@ -49,48 +49,36 @@ def decode_bodies(df: DataFrame, col: str = "body", out_col: str | None = None)
 
 def inflate_records(df: DataFrame, col: str = "content", out_col: str = "record") -> DataFrame:
     """Add ``out_col`` (the inflated first gzip member of ``col``, NULL when
-    it is not one complete member) and ``member_size`` (its compressed size)."""
-    staged = df.withColumn("_inflated", inflate_first_member(F.col(col), "gzip"))
+    it is not one complete member), ``member_size`` (its compressed size) and
+    the blank-line positions ``_r_a``, ``_r_sep``, ``_r_b`` used by
+    :func:`split_records`."""
+    staged = df.withColumn("_inflated", inflate_record(F.col(col)))
+    ok = F.col("_inflated.ok")
     return (
-        staged.withColumn(out_col, F.when(F.col("_inflated.ok"), F.col("_inflated.data")))
-        .withColumn("member_size", F.col("_inflated.consumed"))
+        staged.withColumn(out_col, F.when(ok, F.col("_inflated.data")))
+        .withColumn("member_size", F.when(ok, F.col("_inflated.consumed")))
+        .withColumn("_r_a", F.col("_inflated.a"))
+        .withColumn("_r_sep", F.col("_inflated.sep"))
+        .withColumn("_r_b", F.col("_inflated.b"))
         .drop("_inflated")
     )
 
 
-def _with_blank_lines(df: DataFrame, rec: str) -> DataFrame:
-    """Stage the positions of the two blank lines (1-based, 0 when absent)."""
-    return (
-        df.withColumn("_r_s", F.decode(F.col(rec), "ISO-8859-1"))
-        .withColumn("_r_crlf", F.instr("_r_s", "\r\n\r\n"))
-        .withColumn("_r_lf", F.instr("_r_s", "\n\n"))
-        .withColumn("_r_a", F.expr("CASE WHEN _r_crlf > 0 THEN _r_crlf WHEN _r_lf > 0 THEN _r_lf ELSE 0 END"))
-        .withColumn("_r_sep", F.expr("CASE WHEN _r_crlf > 0 THEN 4 ELSE 2 END"))
-        .withColumn(
-            "_r_b",
-            F.expr(
-                "CASE WHEN _r_a = 0 THEN 0 "
-                "WHEN _r_crlf > 0 THEN locate('\\r\\n\\r\\n', _r_s, _r_a + 4) "
-                "ELSE locate('\\n\\n', _r_s, _r_a + 2) END"
-            ),
-        )
-    )
-
-
 def split_records(df: DataFrame, rec: str = "record") -> DataFrame:
     """Add the parsed fields ``warc_version, warc_headers, http_version,
-    http_status, headers, body`` of an inflated record column.
+    http_status, headers, body`` of an inflated record column staged by
+    :func:`inflate_records`.
 
     No first blank line: versions ``''``, maps empty, status 0, body empty.
     No second blank line: only the WARC fields are filled.  A NULL record
     gives NULL fields.
     """
-    staged = _with_blank_lines(df, rec)
+    a, b = F.col("_r_a"), F.col("_r_b")
     warc_block = F.expr(f"substring({rec}, 1, _r_a - 1)")
     http_block = F.expr(f"substring({rec}, _r_a + _r_sep, _r_b - (_r_a + _r_sep))")
-    staged = staged.withColumn(
-        "_r_wl", F.when(F.col("_r_a") > 0, split_lines(binary_to_text(warc_block)))
-    ).withColumn("_r_hl", F.when(F.col("_r_b") > 0, split_lines(binary_to_text(http_block))))
+    staged = df.withColumn(
+        "_r_wl", F.when(a > 0, split_lines(binary_to_text(warc_block)))
+    ).withColumn("_r_hl", F.when(b > 0, split_lines(binary_to_text(http_block))))
     present = F.col(rec).isNotNull()
 
     def only_if_present(c):
@@ -103,29 +91,29 @@ def split_records(df: DataFrame, rec: str = "record") -> DataFrame:
     out = staged.select(
         "*",
         only_if_present(
-            F.when((F.col("_r_a") > 0) & first_w.startswith("WARC/"), first_w.substr(F.lit(6), F.length(first_w)))
+            F.when((a > 0) & first_w.startswith("WARC/"), first_w.substr(F.lit(6), F.length(first_w)))
             .otherwise(F.lit(""))
         ).alias("warc_version"),
         only_if_present(
-            F.when(F.col("_r_a") > 0, header_map_from_lines(F.slice("_r_wl", 2, F.size("_r_wl"))))
+            F.when(a > 0, header_map_from_lines(F.slice("_r_wl", 2, F.size("_r_wl"))))
             .otherwise(F.create_map().cast(EMPTY_MAP))
         ).alias("warc_headers"),
         only_if_present(
-            F.when((F.col("_r_b") > 0) & is_status_line, F.substring_index(first_h.substr(F.lit(6), F.length(first_h)), " ", 1))
+            F.when((b > 0) & is_status_line, F.substring_index(first_h.substr(F.lit(6), F.length(first_h)), " ", 1))
             .otherwise(F.lit(""))
         ).alias("http_version"),
         only_if_present(
             F.when(
-                (F.col("_r_b") > 0) & is_status_line & status_token.rlike("^[0-9]+$"),
+                (b > 0) & is_status_line & status_token.rlike("^[0-9]+$"),
                 status_token.try_cast("int"),
             ).otherwise(F.lit(0))
         ).alias("http_status"),
         only_if_present(
-            F.when(F.col("_r_b") > 0, header_map_from_lines(F.slice("_r_hl", 2, F.size("_r_hl"))))
+            F.when(b > 0, header_map_from_lines(F.slice("_r_hl", 2, F.size("_r_hl"))))
             .otherwise(F.create_map().cast(EMPTY_MAP))
         ).alias("headers"),
         only_if_present(
-            F.when(F.col("_r_b") > 0, F.expr(f"substring({rec}, _r_b + _r_sep, octet_length({rec}))"))
+            F.when(b > 0, F.expr(f"substring({rec}, _r_b + _r_sep, octet_length({rec}))"))
             .otherwise(F.lit(b"").cast("binary"))
         ).alias("body"),
     )
@@ -150,9 +138,10 @@ def parse_header_blocks(df: DataFrame, col: str = "content") -> DataFrame:
     """The WARC header block of each stored record as ``headers`` (a map)
     with ``n_headers``.  Records that do not inflate, or have no blank line
     ending the block, give no row."""
-    inflated = inflate_records(df, col, "_record").where(F.col("_record").isNotNull())
-    staged = _with_blank_lines(inflated, "_record").where(F.col("_r_a") > 0)
+    inflated = inflate_records(df, col, "_record").where(
+        F.col("_record").isNotNull() & (F.col("_r_a") > 0)
+    )
     lines = split_lines(binary_to_text(F.expr("substring(_record, 1, _r_a - 1)")))
-    out = staged.withColumn("headers", header_map_from_lines(F.slice(lines, 2, F.size(lines))))
+    out = inflated.withColumn("headers", header_map_from_lines(F.slice(lines, 2, F.size(lines))))
     out = out.withColumn("n_headers", F.size("headers"))
     return out.drop("_record", "member_size", *[c for c in _TEMP if c in out.columns])
