@@ -1,21 +1,26 @@
 """Neighbour values along an ordered sequence, safe under hot keys.
 
 ``lag``/``lead`` over ``Window.partitionBy(urlkey)`` send every capture of a
-page to one task.  A single home page can hold a large share of an archive,
-so these operators never cluster by the group alone:
-
-1. The rows are range-partitioned on ``(group, order)``.  Range boundaries
-   fall inside a hot group, which is thereby split over many tasks.
-2. The neighbour is taken by a window partitioned by ``(partition id,
-   group)``; each piece is at most one range partition.
-3. The first row of a group piece may have its neighbour in an earlier range
-   partition.  Each partition contributes one summary row (its last group and
-   the values carried out of it), so the summary has as many rows as there
-   are partitions.  That bounded table is broadcast and joined back to the
-   piece heads.
-
-``order`` must be a total order within a group (end it with a unique id) so
-the result is deterministic.
+page to one task, and one home page can hold a large share of an archive.
+These operators cut each *hot* group into time pieces first:
+
+1. Count rows per group (combined map-side).  Groups above
+   ``rows_per_piece`` rows are hot; there are at most ``rows / rows_per_piece``
+   of them.
+2. For each hot group, approximate quantiles of the first order column (a
+   timestamp) give ``pieces - 1`` cut points.  A row's piece is the number of
+   cut points at or below its value, so pieces follow the sequence order and
+   the assignment is a pure function of the data (the same on every
+   recomputation, unlike partition ids after a sampled range shuffle).
+3. The neighbour is taken by a window partitioned by ``(group, piece)``.
+4. The first row of a piece finds its neighbour in the last row of the
+   previous non-empty piece of its group, from a summary with one row per
+   ``(hot group, piece)``.  The number of hot groups is counted once; the
+   summaries are broadcast when ``hot groups * pieces`` is within
+   ``SUMMARY_BROADCAST_ROWS`` and shuffle-joined otherwise.
+
+Cold groups form a single piece and take the plain window path.  ``order``
+must be a total order within a group (end it with a unique id).
 """
 
 from __future__ import annotations
@@ -23,26 +28,60 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID = "_seq_pid"
 
+# A group with more rows than this is cut into time pieces.
+ROWS_PER_PIECE = 1_000_000
+# Number of pieces a hot group is cut into.
+PIECES = 64
+# Summary tables joined back to every row are broadcast up to this many rows.
+SUMMARY_BROADCAST_ROWS = 2_000_000
 
-def _sort_cols(order: list, descending: bool) -> list[Column]:
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    return [c.desc() if descending else c.asc() for c in cols]
+_PIECE = "_seq_piece"
 
 
-def _ranged(df: DataFrame, group: list[str], order: list[str], descending: bool, partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(g).asc() for g in group] + _sort_cols(order, descending)
-    return df.repartitionByRange(n, *keys).withColumn(_PID, F.spark_partition_id())
+def _split_value(df: DataFrame, col: str) -> Column:
+    dtype = dict(df.dtypes)[col]
+    if dtype.startswith("timestamp"):
+        return F.unix_micros(F.col(col).cast("timestamp"))
+    return F.col(col).cast("long")
 
 
-def _same_group(left_prefix: str, right_struct: str, group: list[str]) -> Column:
-    cond = F.lit(True)
-    for g in group:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"{right_struct}.{g}"))
-    return cond
+class _Pieces:
+    """Rows tagged with their piece, and how to join per-piece summaries."""
+
+    def __init__(self, df: DataFrame, group: list[str], order: list[str], rows_per_piece: int, pieces: int):
+        split = _split_value(df, order[0])
+        counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_seq_n"))
+        self.hot = counts.where(F.col("_seq_n") > rows_per_piece).select(*group)
+        # One small action: the number of hot groups.  Every summary below
+        # has at most n_hot * pieces rows, which decides broadcast or shuffle.
+        self.n_hot = self.hot.count()
+        self.group = group
+        self.broadcast = self.n_hot * pieces <= SUMMARY_BROADCAST_ROWS
+        if self.n_hot == 0:
+            self.tagged = df.withColumn(_PIECE, F.lit(0))
+            return
+        probs = [i / pieces for i in range(1, pieces)]
+        cuts = (
+            self.hot_rows(df)
+            .groupBy(*group)
+            .agg(F.percentile_approx(split, probs, 10_000).alias("_seq_cuts"))
+        )
+        tagged = df.join(self.small(cuts), group, "left")
+        piece = F.size(F.filter("_seq_cuts", lambda c: c <= split))
+        self.tagged = tagged.withColumn(
+            _PIECE, F.when(F.col("_seq_cuts").isNull(), F.lit(0)).otherwise(piece)
+        ).drop("_seq_cuts")
+
+    def small(self, summary: DataFrame) -> DataFrame:
+        return F.broadcast(summary) if self.broadcast else summary
+
+    def hot_rows(self, df: DataFrame) -> DataFrame:
+        return df.join(self.small(self.hot), self.group, "left_semi")
+
+
+def _sort(order: list[str], descending: bool = False) -> list[Column]:
+    return [F.col(c).desc() if descending else F.col(c).asc() for c in order]
 
 
 def with_previous(
@@ -51,37 +90,36 @@ def with_previous(
     order: list[str],
     cols: list[str],
     prefix: str = "prev_",
-    partitions: int | None = None,
+    rows_per_piece: int = ROWS_PER_PIECE,
+    pieces: int = PIECES,
 ) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the value in the row just
     before, within the same ``group`` by ascending ``order``.  NULL for the
     first row of a group."""
-    ranged = _ranged(df, group, order, False, partitions)
-    w = Window.partitionBy(_PID, *group).orderBy(*_sort_cols(order, False))
+    p = _Pieces(df, group, order, rows_per_piece, pieces)
     vals = F.struct(*[F.col(c) for c in cols])
-    local = ranged.withColumn("_seq_prev", F.lag(vals).over(w)).withColumn(
-        "_seq_head", F.lag(F.lit(1)).over(w).isNull()
-    )
-
-    # One summary row per range partition: its last row by (group, order).
-    order_key = F.struct(*[F.col(g) for g in group], *[F.col(c) for c in order])
-    tails = ranged.groupBy(_PID).agg(
-        F.max_by(F.struct(*[F.col(g) for g in group], vals.alias("v")), order_key).alias("tail")
-    )
-    tw = Window.orderBy(_PID)
-    carried = tails.select(
-        F.col(_PID), F.lag("tail").over(tw).alias("before")
-    ).where(F.col("before").isNotNull())
-
-    joined = local.join(F.broadcast(carried), on=_PID, how="left")
-    from_before = F.when(
-        F.col("_seq_head") & _same_group("", "before", group), F.col("before.v")
-    )
-    prev = F.coalesce(F.col("_seq_prev"), from_before)
-    out = joined.withColumn("_seq_val", prev)
+    w = Window.partitionBy(*group, _PIECE).orderBy(*_sort(order))
+    local = p.tagged.withColumn("_seq_prev", F.lag(vals).over(w))
+    if p.n_hot == 0:
+        out = local.withColumn("_seq_val", F.col("_seq_prev")).withColumn("_seq_head", F.lit(None)).withColumn(
+            "_seq_before", F.lit(None)
+        )
+    else:
+        local = local.withColumn("_seq_head", F.lag(F.lit(1)).over(w).isNull())
+        tails = (
+            p.hot_rows(p.tagged)
+            .groupBy(*group, _PIECE)
+            .agg(F.max_by(vals, F.struct(*[F.col(c) for c in order])).alias("_seq_tail"))
+        )
+        pw = Window.partitionBy(*group).orderBy(_PIECE)
+        carried = tails.select(*group, _PIECE, F.lag("_seq_tail").over(pw).alias("_seq_before"))
+        carried = carried.where(F.col("_seq_before").isNotNull())
+        joined = local.join(p.small(carried), [*group, _PIECE], "left")
+        prev = F.coalesce(F.col("_seq_prev"), F.when(F.col("_seq_head"), F.col("_seq_before")))
+        out = joined.withColumn("_seq_val", prev)
     for c in cols:
         out = out.withColumn(prefix + c, F.col("_seq_val")[c])
-    return out.drop("_seq_prev", "_seq_head", "_seq_val", "before", _PID)
+    return out.drop("_seq_prev", "_seq_head", "_seq_val", "_seq_before", _PIECE)
 
 
 def with_next(
@@ -90,30 +128,35 @@ def with_next(
     order: list[str],
     cols: list[str],
     prefix: str = "next_",
-    partitions: int | None = None,
+    rows_per_piece: int = ROWS_PER_PIECE,
+    pieces: int = PIECES,
 ) -> DataFrame:
     """Add ``prefix + c``: the value in the row just after, within ``group``
     by ascending ``order``; NULL for the last row of a group."""
-    ranged = _ranged(df, group, order, False, partitions)
-    w = Window.partitionBy(_PID, *group).orderBy(*_sort_cols(order, False))
+    p = _Pieces(df, group, order, rows_per_piece, pieces)
     vals = F.struct(*[F.col(c) for c in cols])
-    local = ranged.withColumn("_seq_next", F.lead(vals).over(w)).withColumn(
-        "_seq_tail", F.lead(F.lit(1)).over(w).isNull()
-    )
-    order_key = F.struct(*[F.col(g) for g in group], *[F.col(c) for c in order])
-    heads = ranged.groupBy(_PID).agg(
-        F.min_by(F.struct(*[F.col(g) for g in group], vals.alias("v")), order_key).alias("head")
-    )
-    hw = Window.orderBy(F.col(_PID).desc())
-    carried = heads.select(
-        F.col(_PID), F.lag("head").over(hw).alias("after")
-    ).where(F.col("after").isNotNull())
-    joined = local.join(F.broadcast(carried), on=_PID, how="left")
-    from_after = F.when(F.col("_seq_tail") & _same_group("", "after", group), F.col("after.v"))
-    out = joined.withColumn("_seq_val", F.coalesce(F.col("_seq_next"), from_after))
+    w = Window.partitionBy(*group, _PIECE).orderBy(*_sort(order))
+    local = p.tagged.withColumn("_seq_next", F.lead(vals).over(w))
+    if p.n_hot == 0:
+        out = local.withColumn("_seq_val", F.col("_seq_next")).withColumn("_seq_last", F.lit(None)).withColumn(
+            "_seq_after", F.lit(None)
+        )
+    else:
+        local = local.withColumn("_seq_last", F.lead(F.lit(1)).over(w).isNull())
+        heads = (
+            p.hot_rows(p.tagged)
+            .groupBy(*group, _PIECE)
+            .agg(F.min_by(vals, F.struct(*[F.col(c) for c in order])).alias("_seq_head"))
+        )
+        pw = Window.partitionBy(*group).orderBy(_PIECE)
+        carried = heads.select(*group, _PIECE, F.lead("_seq_head").over(pw).alias("_seq_after"))
+        carried = carried.where(F.col("_seq_after").isNotNull())
+        joined = local.join(p.small(carried), [*group, _PIECE], "left")
+        nxt = F.coalesce(F.col("_seq_next"), F.when(F.col("_seq_last"), F.col("_seq_after")))
+        out = joined.withColumn("_seq_val", nxt)
     for c in cols:
         out = out.withColumn(prefix + c, F.col("_seq_val")[c])
-    return out.drop("_seq_next", "_seq_tail", "_seq_val", "after", _PID)
+    return out.drop("_seq_next", "_seq_last", "_seq_val", "_seq_after", _PIECE)
 
 
 def with_last_seen(
@@ -122,41 +165,35 @@ def with_last_seen(
     order: list[str],
     value: Column,
     out_col: str,
-    partitions: int | None = None,
+    rows_per_piece: int = ROWS_PER_PIECE,
+    pieces: int = PIECES,
 ) -> DataFrame:
     """Add ``out_col``: the last non-NULL ``value`` among the rows up to and
     including this one, within ``group`` by ascending ``order``."""
-    ranged = _ranged(df, group, order, False, partitions).withColumn("_seq_v", value)
+    staged = df.withColumn("_seq_v", value)
+    p = _Pieces(staged, group, order, rows_per_piece, pieces)
     w = (
-        Window.partitionBy(_PID, *group)
-        .orderBy(*_sort_cols(order, False))
+        Window.partitionBy(*group, _PIECE)
+        .orderBy(*_sort(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = ranged.withColumn("_seq_local", F.last("_seq_v", ignorenulls=True).over(w))
-
-    # Per partition: its last group and the last non-NULL value of that group
-    # inside the partition (max over (group, has value, order)).
-    g_struct = [F.col(g) for g in group]
-    summary = ranged.groupBy(_PID).agg(
-        F.max(
-            F.struct(
-                F.struct(*g_struct).alias("g"),
-                F.col("_seq_v").isNotNull().alias("has"),
-                F.struct(*[F.col(c) for c in order]).alias("o"),
-                F.col("_seq_v").alias("v"),
+    local = p.tagged.withColumn("_seq_local", F.last("_seq_v", ignorenulls=True).over(w))
+    if p.n_hot == 0:
+        return local.withColumn(out_col, F.col("_seq_local")).drop("_seq_v", "_seq_local", _PIECE)
+    # Per hot piece: the last non-NULL value inside it; then carried over the
+    # earlier pieces of the group.
+    lasts = (
+        p.hot_rows(p.tagged)
+        .groupBy(*group, _PIECE)
+        .agg(
+            F.max_by("_seq_v", F.when(F.col("_seq_v").isNotNull(), F.struct(*[F.col(c) for c in order]))).alias(
+                "_seq_piece_last"
             )
-        ).alias("s")
-    ).select(_PID, F.col("s.g").alias("g"), F.when(F.col("s.has"), F.col("s.v")).alias("v"))
-    # Carry values across consecutive partitions that end in the same group.
-    cw = Window.partitionBy("g").orderBy(_PID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summary = summary.withColumn("carry", F.last("v", ignorenulls=True).over(cw))
-    pw = Window.orderBy(_PID)
-    carried = summary.select(
-        F.col(_PID),
-        F.lag(F.struct(F.col("g").alias("g"), F.col("carry").alias("carry"))).over(pw).alias("before"),
-    ).where(F.col("before").isNotNull())
-
-    joined = local.join(F.broadcast(carried), on=_PID, how="left")
-    same = F.col("before.g").eqNullSafe(F.struct(*g_struct))
-    result = F.coalesce(F.col("_seq_local"), F.when(same, F.col("before.carry")))
-    return joined.withColumn(out_col, result).drop("_seq_v", "_seq_local", "before", _PID)
+        )
+    )
+    cw = Window.partitionBy(*group).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select(*group, _PIECE, F.last("_seq_piece_last", ignorenulls=True).over(cw).alias("_seq_before"))
+    carried = carried.where(F.col("_seq_before").isNotNull())
+    joined = local.join(p.small(carried), [*group, _PIECE], "left")
+    result = F.coalesce(F.col("_seq_local"), F.col("_seq_before"))
+    return joined.withColumn(out_col, result).drop("_seq_v", "_seq_local", "_seq_before", _PIECE)

@@ -200,3 +200,110 @@ def crawls_for_ranges(spark: SparkSession, root: str) -> DataFrame:
     lk = lk.select("lookup_id", F.col("from_ts").cast("timestamp").alias("from_ts"), F.col("to_ts").cast("timestamp").alias("to_ts"))
     return crawl_ops.crawls_for_ranges(lk, inputs.catalog(spark, root))
 
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, as independent checks.
+_WB = "WITH wb AS (" + inputs.WB_KEYED_SQL + ") "
+_CC = "cc AS (" + inputs.CC_KEYED_SQL + "), cat AS (" + inputs.CATALOG_SQL + ") "
+_WBC = "line_id, url, \"timestamp\", urlkey, mimetype, statuscode, digest, length, year, month"
+_CCC = "line_id, url, \"timestamp\", urlkey, mimetype, statuscode, digest, filename, \"offset\", length, crawl_id"
+_ORDER = "urlkey, \"timestamp\", url, line_id"
+
+LAZY_COLUMNS_SQL = _WB + "SELECT line_id, url, \"timestamp\", statuscode FROM wb"
+CC_YEAR_MONTH_SQL = (
+    "WITH " + _CC + "SELECT line_id, url, \"timestamp\", year(\"timestamp\") AS year, month(\"timestamp\") AS month FROM cc"
+)
+EXACT_PAGE_SQL = _WB + "SELECT " + _WBC + " FROM wb WHERE computed_key = 'com,example)/'"
+PATH_PREFIX_SQL = _WB + "SELECT " + _WBC + " FROM wb WHERE starts_with(computed_key, 'org,example)/')"
+DOMAIN_SQL = (
+    _WB + "SELECT " + _WBC + " FROM wb WHERE starts_with(computed_key, 'com,example)') "
+    "OR starts_with(computed_key, 'com,example,')"
+)
+WILDCARD_SQL = (
+    _WB + "SELECT " + _WBC + " FROM wb WHERE regexp_replace(regexp_replace(lower(url), "
+    "'^[a-z][a-z0-9+.\\-]*://', ''), '#.*$', '') LIKE '%.test/docs/%'"
+)
+EXCLUSIONS_SQL = (
+    _WB + "SELECT " + _WBC + " FROM wb WHERE NOT (url LIKE 'http://%' OR contains(url, '?') OR url LIKE '%.pdf')"
+)
+FULL_REGEX_SQL = _WB + "SELECT " + _WBC + " FROM wb WHERE regexp_full_match(url, 'https://[^/]+/(news|blog)/.*')"
+URLKEY_LIKE_SQL = _WB + "SELECT " + _WBC + " FROM wb WHERE urlkey LIKE 'test,%)/docs/%'"
+STATUS_SQL = _WB + "SELECT " + _WBC + " FROM wb WHERE statuscode IN (200, 301, 302) AND statuscode NOT IN (301)"
+MIMETYPE_SQL = _WB + "SELECT " + _WBC + " FROM wb WHERE starts_with(mimetype, 'text/') AND mimetype <> 'text/css'"
+TIME_RANGE_SQL = (
+    _WB + "SELECT " + _WBC + " FROM wb WHERE \"timestamp\" >= TIMESTAMP '2015-01-01 00:00:00' "
+    "AND \"timestamp\" < TIMESTAMP '2020-01-01 00:00:00'"
+)
+YEAR_RANGE_SQL = (
+    _WB + "SELECT " + _WBC + " FROM wb WHERE \"timestamp\" >= TIMESTAMP '2016-01-01 00:00:00' "
+    "AND \"timestamp\" < TIMESTAMP '2020-01-01 00:00:00'"
+)
+NAMED_CRAWLS_SQL = (
+    "WITH " + _CC + "SELECT " + _CCC + " FROM cc WHERE crawl_id IN (SELECT id FROM cat WHERE position IN (1, 2))"
+)
+LATEST_CRAWL_SQL = (
+    "WITH " + _CC + "SELECT " + _CCC + " FROM cc WHERE crawl_id = (SELECT id FROM cat ORDER BY position LIMIT 1)"
+)
+FIRST_PER_DIGEST_SQL = (
+    _WB + "SELECT " + _WBC + " FROM (SELECT *, row_number() OVER (PARTITION BY digest ORDER BY " + _ORDER
+    + ") AS rn FROM wb) WHERE rn = 1"
+)
+FIRST_PER_MONTH_SQL = (
+    _WB + "SELECT " + _WBC + " FROM (SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY " + _ORDER
+    + ") AS rn FROM wb) WHERE rn = 1"
+)
+FIRST_PER_KEY_PREFIX_SQL = (
+    _WB + "SELECT " + _WBC + ", p AS urlkey_prefix FROM (SELECT *, substr(urlkey, 1, 12) AS p, row_number() OVER "
+    "(PARTITION BY substr(urlkey, 1, 12) ORDER BY " + _ORDER + ") AS rn FROM wb) WHERE rn = 1"
+)
+CONTENT_CHANGES_SQL = (
+    _WB + "SELECT " + _WBC + " FROM (SELECT *, lag(digest) OVER (PARTITION BY urlkey ORDER BY \"timestamp\", url, line_id) AS pd, "
+    "row_number() OVER (PARTITION BY urlkey ORDER BY \"timestamp\", url, line_id) AS rn FROM wb) "
+    "WHERE rn = 1 OR digest IS DISTINCT FROM pd"
+)
+NEXT_CAPTURE_SQL = (
+    _WB + "SELECT line_id, urlkey, \"timestamp\", lead(\"timestamp\") OVER (PARTITION BY urlkey ORDER BY "
+    "\"timestamp\", url, line_id) AS next_timestamp FROM wb"
+)
+FIRST_N_SQL = (
+    _WB + "SELECT " + _WBC + ", CAST(row_number() OVER (ORDER BY " + _ORDER + ") AS INTEGER) AS rank FROM wb "
+    "ORDER BY " + _ORDER + " LIMIT 100"
+)
+DOMAIN_PAGE_SQL = (
+    _WB + "SELECT * FROM (SELECT " + _WBC + ", CAST(row_number() OVER (ORDER BY " + _ORDER + ") AS INTEGER) AS rank FROM wb "
+    "WHERE starts_with(computed_key, 'org,example)') OR starts_with(computed_key, 'org,example,')) WHERE rank BETWEEN 51 AND 70"
+)
+NEWEST_OF_PAGE_SQL = (
+    _WB + "SELECT * FROM (SELECT " + _WBC + ", CAST(row_number() OVER (ORDER BY \"timestamp\" DESC, urlkey, url, line_id) AS INTEGER) "
+    "AS rank FROM wb WHERE computed_key = 'com,example)/') WHERE rank <= 10"
+)
+LARGEST_SQL = (
+    _WB + "SELECT * FROM (SELECT " + _WBC + ", CAST(row_number() OVER (ORDER BY length DESC, line_id) AS INTEGER) AS rank "
+    "FROM wb WHERE statuscode = 200) WHERE rank <= 50"
+)
+CRAWL_QUOTA_SQL = (
+    "WITH " + _CC + ", ranked AS (SELECT " + _CCC + ", CAST(row_number() OVER (PARTITION BY crawl_id ORDER BY " + _ORDER
+    + ") AS INTEGER) AS rank FROM cc WHERE crawl_id IN (SELECT id FROM cat WHERE position IN (0, 1, 2))) "
+    "SELECT * FROM ranked WHERE rank <= 4 ORDER BY rank, crawl_id LIMIT 10"
+)
+TWO_CRAWLS_SQL = (
+    "WITH " + _CC + "SELECT " + _CCC + " FROM cc WHERE crawl_id IN (SELECT id FROM cat WHERE position IN (0, 1))"
+)
+BOTH_ARCHIVES_SQL = (
+    "WITH wb AS (" + inputs.WB_CAPTURES_SQL + "), " + _CC + "SELECT 'wb' AS archive, line_id, url, \"timestamp\", mimetype, "
+    "statuscode, digest, length FROM wb UNION ALL SELECT 'cc', line_id, url, \"timestamp\", mimetype, statuscode, digest, length FROM cc"
+)
+PAIRS_SQL = (
+    "WITH wb AS (" + inputs.WB_KEYED_SQL + "), " + _CC + ", a AS (SELECT line_id, \"timestamp\" FROM wb WHERE "
+    "starts_with(computed_key, 'com,example)') ORDER BY " + _ORDER + " LIMIT 5), b AS (SELECT line_id, \"timestamp\", crawl_id "
+    "FROM cc WHERE starts_with(urlkey, 'com,example)') ORDER BY " + _ORDER + " LIMIT 5) "
+    "SELECT a.line_id AS a_line_id, a.\"timestamp\" AS a_timestamp, b.line_id AS b_line_id, b.\"timestamp\" AS b_timestamp, "
+    "b.crawl_id AS b_crawl_id FROM a CROSS JOIN b"
+)
+RANGE_CRAWLS_SQL = (
+    "WITH cat AS (" + inputs.CATALOG_SQL + "), r AS (SELECT lookup_id, from_ts, to_ts FROM lookups WHERE crawl_ids IS NULL "
+    "AND (from_ts IS NOT NULL OR to_ts IS NOT NULL)), m AS (SELECT r.lookup_id, cat.id AS crawl_id FROM r JOIN cat ON "
+    "cat.to_ts IS NOT NULL AND (r.from_ts IS NULL OR cat.to_ts >= r.from_ts) AND (r.to_ts IS NULL OR cat.from_ts <= r.to_ts)) "
+    "SELECT lookup_id, crawl_id, false AS fallback FROM m UNION ALL SELECT lookup_id, (SELECT id FROM cat ORDER BY position LIMIT 1), "
+    "true FROM r WHERE lookup_id NOT IN (SELECT lookup_id FROM m)"
+)
