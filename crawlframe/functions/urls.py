@@ -30,19 +30,25 @@ def _without_scheme_and_fragment(lowered: Column) -> Column:
     return F.regexp_replace(no_scheme, r"(?s)#.*$", "")
 
 
+# One pass over the lower-cased URL: optional scheme, optional user info,
+# optional leading "www.", then host, port, path and query; the fragment and
+# anything after it are dropped.  The parts come out joined by \u0001.
+_URL_PARTS = (
+    r"(?s)^(?:[a-z][a-z0-9+.\-]*://)?(?:[^/?#]*@)?(?:www\.)?"
+    r"([^/?#:]*)(:[0-9]*)?([^?#]*)(\?[^#]*)?.*$"
+)
+_SEP = "\u0001"
+
+
 def url_key(url) -> Column:
     """Canonical key of a URL column (see module docstring)."""
-    s = _without_scheme_and_fragment(F.lower(as_col(url)))
-    authority = F.regexp_extract(s, r"^([^/?#]*)", 1)
-    rest = F.regexp_extract(s, r"(?s)^[^/?#]*(.*)$", 1)
-    host = F.regexp_replace(authority, r"^.*@", "")
-    host = F.regexp_replace(host, r":(80|443)$", "")
-    host = F.regexp_replace(host, r"^www\.", "")
-    port = F.regexp_extract(host, r"(:[0-9]*)$", 1)
-    bare_host = F.regexp_replace(host, r":[0-9]*$", "")
-    reversed_host = F.array_join(F.reverse(F.split(bare_host, r"\.")), ",")
-    path = F.regexp_extract(rest, r"(?s)^([^?]*)", 1)
-    query = F.regexp_extract(rest, r"(?s)^[^?]*(\?.*)?$", 1)
+    parts = F.split(
+        F.regexp_replace(F.lower(as_col(url)), _URL_PARTS, "$1" + _SEP + "$2" + _SEP + "$3" + _SEP + "$4"),
+        _SEP,
+    )
+    host, port, path, query = (F.get(parts, i) for i in range(4))
+    port = F.when(port.isin(":80", ":443"), F.lit("")).otherwise(port)
+    reversed_host = F.array_join(F.reverse(F.split(host, r"\.")), ",")
     path = F.when(path == "", F.lit("/")).otherwise(path)
     return F.concat(reversed_host, port, F.lit(")"), path, query)
 
