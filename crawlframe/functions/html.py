@@ -16,10 +16,10 @@ def html_title(text, ignore_case: bool = True) -> Column:
     flags = "(?is)" if ignore_case else "(?s)"
     found = t.rlike(flags + r"<title>.*?</title>")
     inner = F.regexp_extract(t, flags + r"<title>(.*?)</title>", 1)
-    return F.when(found, F.regexp_replace(inner, r"^\s+|\s+$", ""))
+    return F.when(found, F.regexp_replace(inner, r"(?U)^\s+|\s+$", ""))
 
 
 def anchor_hrefs(text) -> Column:
     """Array of ``href="..."`` values inside ``<a `` tags, in document order
     (repeats kept)."""
-    return F.regexp_extract_all(as_col(text), F.lit(r"(?is)<a\s[^>]*?href=\"([^\"]*)\""), 1)
+    return F.regexp_extract_all(as_col(text), F.lit(r'(?s)<a [^>]*?href="([^"]*)"'), 1)

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crawlframe.functions.util import as_col
 
@@ -29,8 +30,17 @@ MAX_INFLATED_BYTES = 1 << 30
 GZIP_MAGIC = b"\x1f\x8b"
 ZLIB_MAGICS = (b"\x78\x01", b"\x78\x9c", b"\x78\xda")
 
-INFLATE_TYPE = "struct<data:binary,ok:boolean,consumed:bigint>"
-RECORD_TYPE = "struct<data:binary,ok:boolean,consumed:bigint,a:int,sep:int,b:int>"
+INFLATE_TYPE = T.StructType(
+    [
+        T.StructField("data", T.BinaryType()),
+        T.StructField("ok", T.BooleanType()),
+        T.StructField("consumed", T.LongType()),
+    ]
+)
+RECORD_TYPE = T.StructType(
+    INFLATE_TYPE.fields
+    + [T.StructField("a", T.IntegerType()), T.StructField("sep", T.IntegerType()), T.StructField("b", T.IntegerType())]
+)
 
 
 def inflate_member(data: bytes | None, wbits: int):

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions.html import anchor_hrefs, html_title
-from crawlframe.functions.text import binary_to_text
 from crawlframe.functions.urls import absolutize, scheme_and_host, site_of_key, url_key
 from crawlframe.operators import crawls as crawl_ops
 from crawlframe.operators import fetch, records, scope, selection
@@ -85,7 +84,8 @@ def page_history(
     per_year = selection.keep_first(chosen, ["year"], ["timestamp", "url", "line_id"])
     limited = per_year.orderBy("year").limit(years)
     fetched = fetch.fetch_snapshots(limited, inputs.replay_store(spark, root))
-    title = F.when(F.col("error").isNull(), html_title(binary_to_text(F.col("body")), ignore_case=False))
+    text = F.make_valid_utf8(F.col("body").cast("string"))
+    title = F.when(F.col("error").isNull(), html_title(text, ignore_case=False))
     return fetched.select("year", "line_id", "url", "timestamp", title.alias("title"), "error")
 
 
