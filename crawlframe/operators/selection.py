@@ -64,7 +64,7 @@ def distinct_on_prefix(df: DataFrame, n: int, col: str = "urlkey", out_col: str
     return keep_first(df, [prefix], order)
 
 
-def collapse_adjacent(df: DataFrame, field: str = "digest", group: str = "urlkey") -> DataFrame:
+def collapse_adjacent(df: DataFrame, field: str = "digest", group: str = "urlkey", max_rows: int | None = None) -> DataFrame:
     """Drop each capture whose ``field`` equals the previous capture's within
     the same page (``group``) in ``(timestamp, url, line_id)`` order, as the
     ``collapse`` option of index servers does: A, A, B, A gives A, B, A.
@@ -73,16 +73,16 @@ def collapse_adjacent(df: DataFrame, field: str = "digest", group: str = "urlkey
     value = F.substring(F.col(name).cast("string"), 1, int(n)) if n else F.col(name)
     staged = df.withColumn("_collapse_v", value).withColumn("_collapse_row", F.lit(True))
     order = [c for c in ["timestamp", "url", "line_id"] if c != group]
-    seq = with_previous(staged, [group], order, ["_collapse_v", "_collapse_row"], prefix="_p")
+    seq = with_previous(staged, [group], order, ["_collapse_v", "_collapse_row"], prefix="_p", max_rows=max_rows)
     first_of_group = F.col("_p_collapse_row").isNull()
     kept = seq.where(first_of_group | ~F.col("_collapse_v").eqNullSafe(F.col("_p_collapse_v")))
     return kept.select(*df.columns)
 
 
-def next_capture(df: DataFrame) -> DataFrame:
+def next_capture(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Add ``next_timestamp``: the time of the next capture of the same
     ``urlkey`` in ``(timestamp, url, line_id)`` order, NULL for the last."""
-    out = with_next(df, ["urlkey"], ["timestamp", "url", "line_id"], ["timestamp"], prefix="_n_")
+    out = with_next(df, ["urlkey"], ["timestamp", "url", "line_id"], ["timestamp"], prefix="_n_", max_rows=max_rows)
     return out.withColumnRenamed("_n_timestamp", "next_timestamp")
 
 

@@ -19,8 +19,11 @@ These operators cut each *hot* group into time pieces first:
    summaries are broadcast when ``hot groups * pieces`` is within
    ``SUMMARY_BROADCAST_ROWS`` and shuffle-joined otherwise.
 
-Cold groups form a single piece and take the plain window path.  ``order``
-must be a total order within a group (end it with a unique id).
+Cold groups form a single piece and take the plain window path.  Callers
+that know an upper bound on the input's rows (``max_rows``, say the raw line
+count from Parquet metadata) skip the hot-group count when no group can
+exceed a piece.  ``order`` must be a total order within a group (end it with
+a unique id).
 """
 
 from __future__ import annotations
@@ -49,13 +52,20 @@ def _split_value(df: DataFrame, col: str) -> Column:
 class _Pieces:
     """Rows tagged with their piece, and how to join per-piece summaries."""
 
-    def __init__(self, df: DataFrame, group: list[str], order: list[str], rows_per_piece: int, pieces: int):
+    def __init__(
+        self, df: DataFrame, group: list[str], order: list[str], rows_per_piece: int, pieces: int,
+        max_rows: int | None = None,
+    ):
         split = _split_value(df, order[0])
         counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_seq_n"))
         self.hot = counts.where(F.col("_seq_n") > rows_per_piece).select(*group)
-        # One small action: the number of hot groups.  Every summary below
-        # has at most n_hot * pieces rows, which decides broadcast or shuffle.
-        self.n_hot = self.hot.count()
+        if max_rows is not None and max_rows <= rows_per_piece:
+            # No group can be hot when the whole input is within one piece.
+            self.n_hot = 0
+        else:
+            # One small action: the number of hot groups.  Every summary below
+            # has at most n_hot * pieces rows, which decides broadcast or shuffle.
+            self.n_hot = self.hot.count()
         self.group = group
         self.broadcast = self.n_hot * pieces <= SUMMARY_BROADCAST_ROWS
         if self.n_hot == 0:
@@ -92,11 +102,12 @@ def with_previous(
     prefix: str = "prev_",
     rows_per_piece: int = ROWS_PER_PIECE,
     pieces: int = PIECES,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the value in the row just
     before, within the same ``group`` by ascending ``order``.  NULL for the
     first row of a group."""
-    p = _Pieces(df, group, order, rows_per_piece, pieces)
+    p = _Pieces(df, group, order, rows_per_piece, pieces, max_rows)
     vals = F.struct(*[F.col(c) for c in cols])
     w = Window.partitionBy(*group, _PIECE).orderBy(*_sort(order))
     local = p.tagged.withColumn("_seq_prev", F.lag(vals).over(w))
@@ -130,10 +141,11 @@ def with_next(
     prefix: str = "next_",
     rows_per_piece: int = ROWS_PER_PIECE,
     pieces: int = PIECES,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + c``: the value in the row just after, within ``group``
     by ascending ``order``; NULL for the last row of a group."""
-    p = _Pieces(df, group, order, rows_per_piece, pieces)
+    p = _Pieces(df, group, order, rows_per_piece, pieces, max_rows)
     vals = F.struct(*[F.col(c) for c in cols])
     w = Window.partitionBy(*group, _PIECE).orderBy(*_sort(order))
     local = p.tagged.withColumn("_seq_next", F.lead(vals).over(w))
@@ -167,11 +179,12 @@ def with_last_seen(
     out_col: str,
     rows_per_piece: int = ROWS_PER_PIECE,
     pieces: int = PIECES,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the last non-NULL ``value`` among the rows up to and
     including this one, within ``group`` by ascending ``order``."""
     staged = df.withColumn("_seq_v", value)
-    p = _Pieces(staged, group, order, rows_per_piece, pieces)
+    p = _Pieces(staged, group, order, rows_per_piece, pieces, max_rows)
     w = (
         Window.partitionBy(*group, _PIECE)
         .orderBy(*_sort(order))

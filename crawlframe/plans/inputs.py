@@ -23,6 +23,12 @@ def cc(spark: SparkSession, root: str, extra: list[str] | None = None) -> DataFr
     return cc_captures(read_table(spark, root, "cc_index_lines"), extra)
 
 
+def line_count(spark: SparkSession, root: str, table: str = "cdx_lines") -> int:
+    """Rows of a raw table: an upper bound on the captures built from it.
+    Counting Parquet rows reads no column data."""
+    return read_table(spark, root, table).count()
+
+
 def catalog(spark: SparkSession, root: str, check: bool = True) -> DataFrame:
     """The typed crawl catalog; fails when it has no usable entry."""
     use_utc(spark)

@@ -64,7 +64,10 @@ def content_versions_per_url(spark: SparkSession, root: str) -> DataFrame:
     """Per page: captures, distinct contents and content changes between
     consecutive captures."""
     wb = inputs.wb(spark, root).select("line_id", "urlkey", "timestamp", "url", "digest")
-    seq = with_previous(wb.withColumn("_row", F.lit(True)), ["urlkey"], PAGE_ORDER, ["digest", "_row"], prefix="p_")
+    bound = inputs.line_count(spark, root)
+    seq = with_previous(
+        wb.withColumn("_row", F.lit(True)), ["urlkey"], PAGE_ORDER, ["digest", "_row"], prefix="p_", max_rows=bound
+    )
     changed = F.col("p__row").isNotNull() & ~F.col("digest").eqNullSafe(F.col("p_digest"))
     return seq.groupBy("urlkey").agg(
         F.count(F.lit(1)).alias("captures"),
@@ -78,7 +81,7 @@ def capture_intervals(spark: SparkSession, root: str) -> DataFrame:
     mean gap in seconds between consecutive captures."""
     wb = inputs.wb(spark, root).where(F.col("timestamp") != epoch())
     wb = wb.select("line_id", "urlkey", "timestamp", "url")
-    seq = with_previous(wb, ["urlkey"], PAGE_ORDER, ["timestamp"], prefix="p_")
+    seq = with_previous(wb, ["urlkey"], PAGE_ORDER, ["timestamp"], prefix="p_", max_rows=inputs.line_count(spark, root))
     gaps = seq.where(F.col("p_timestamp").isNotNull()).select(
         "urlkey", (F.unix_seconds("timestamp") - F.unix_seconds("p_timestamp")).alias("gap")
     )
@@ -151,7 +154,10 @@ def revisit_originals(spark: SparkSession, root: str) -> DataFrame:
     is_revisit = F.col("mimetype") == "warc/revisit"
     staged = wb.withColumn("_kind", F.when(is_revisit, 0).otherwise(1))
     candidate = F.when(~is_revisit, F.struct(F.col("timestamp").alias("ts"), F.col("line_id").alias("id")))
-    seq = with_last_seen(staged, ["urlkey", "digest"], ["timestamp", "_kind", "line_id"], candidate, "_orig")
+    seq = with_last_seen(
+        staged, ["urlkey", "digest"], ["timestamp", "_kind", "line_id"], candidate, "_orig",
+        max_rows=inputs.line_count(spark, root),
+    )
     return seq.where(is_revisit).select(
         "line_id",
         F.col("_orig.id").alias("original_line_id"),

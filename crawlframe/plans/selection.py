@@ -116,13 +116,15 @@ def distinct_on_prefix(spark: SparkSession, root: str, n: int = 12) -> DataFrame
 def collapse_adjacent(spark: SparkSession, root: str, field: str = "digest") -> DataFrame:
     """Captures left after dropping unchanged content between neighbours of
     the same page."""
-    return selection.collapse_adjacent(inputs.wb(spark, root), field)
+    bound = inputs.line_count(spark, root)
+    return selection.collapse_adjacent(inputs.wb(spark, root), field, max_rows=bound)
 
 
 def next_capture(spark: SparkSession, root: str) -> DataFrame:
     """Each capture with the time of the next capture of the same page."""
     wb = inputs.wb(spark, root).select("line_id", "urlkey", "timestamp", "url")
-    return selection.next_capture(wb).select("line_id", "urlkey", "timestamp", "next_timestamp")
+    bound = inputs.line_count(spark, root)
+    return selection.next_capture(wb, max_rows=bound).select("line_id", "urlkey", "timestamp", "next_timestamp")
 
 
 def first_captures(spark: SparkSession, root: str, n: int = 100) -> DataFrame:

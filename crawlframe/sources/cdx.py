@@ -29,11 +29,19 @@ WB_COLUMNS = [
 CDX_FIELDS = ["urlkey", "timestamp", "original", "mimetype", "statuscode", "digest", "length"]
 
 
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
+def trim_white_space(text) -> Column:
+    """Strip spaces, tabs and line breaks from both ends (no regex)."""
+    return F.trim(F.col(text) if isinstance(text, str) else text, F.lit(WHITE_SPACE))
+
+
 def cdx_tokens(line) -> Column:
     """The white-space separated tokens of a line (empty for a blank line)."""
-    trimmed = F.regexp_replace(F.col(line) if isinstance(line, str) else line, r"^\s+|\s+$", "")
+    trimmed = trim_white_space(line)
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, r"\s+")
+        F.split(trimmed, "[" + WHITE_SPACE + "]+")
     )
 
 
@@ -87,10 +95,13 @@ def wb_captures(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
     extra = extra or []
     keep = [c for c in extra if c in lines.columns]
     parsed = parse_cdx_lines(lines, keep=keep)
+    # Accept after the dedup: a filter there cannot be pushed into the parse
+    # projection, so each line is tokenised once instead of once per use.
     return (
-        parsed.where(F.col("reject_reason").isNull())
-        .select(*WB_COLUMNS, *extra)
+        parsed.select(*WB_COLUMNS, *extra, "reject_reason")
         .dropDuplicates(["line_id"])
+        .where(F.col("reject_reason").isNull())
+        .drop("reject_reason")
     )
 
 

@@ -44,8 +44,9 @@ LINE_SCHEMA = T.StructType(
 def parse_json_object(line) -> Column:
     """Struct of the line's string values; NULL unless the trimmed line is one
     complete JSON object."""
-    raw = F.col(line) if isinstance(line, str) else line
-    trimmed = F.regexp_replace(raw, r"^\s+|\s+$", "")
+    from crawlframe.sources.cdx import trim_white_space
+
+    trimmed = trim_white_space(line)
     parsed = F.from_json(trimmed, LINE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
     complete = trimmed.startswith("{") & trimmed.endswith("}") & parsed[_CORRUPT].isNull()
     return F.when(complete & parsed.isNotNull(), parsed)
@@ -99,9 +100,10 @@ def cc_captures(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
     keep = [c for c in extra if c in lines.columns]
     parsed = parse_cdx_json_lines(lines, keep=keep)
     return (
-        parsed.where(F.col("reject_reason").isNull())
-        .select(*CC_COLUMNS, *extra)
+        parsed.select(*CC_COLUMNS, *extra, "reject_reason")
         .dropDuplicates(["line_id"])
+        .where(F.col("reject_reason").isNull())
+        .drop("reject_reason")
     )
 
 
