@@ -130,3 +130,23 @@ def export_bodies(spark: SparkSession, root: str, target: str | None = None) ->
     manifest = sinks.export_bodies(fetched, target)
     sinks.write_table(manifest, f"{target}/_manifest")
     return spark.read.parquet(f"{target}/_manifest")
+
+
+# Reference SQL (DuckDB dialect) for the loads, as independent checks.
+_WB_COLS = "line_id, url, \"timestamp\", urlkey, mimetype, statuscode, digest, length, year, month"
+REPLAY_CAPTURES_SQL = "SELECT " + _WB_COLS + " FROM (" + inputs.WB_CAPTURES_SQL + ")"
+CRAWL_CAPTURES_SQL = (
+    "SELECT line_id, url, \"timestamp\", urlkey, mimetype, statuscode, digest, filename, \"offset\", length, crawl_id "
+    "FROM (" + inputs.CC_CAPTURES_SQL + ")"
+)
+CATALOG_TABLE_SQL = "SELECT position, id, name, from_ts, to_ts FROM (" + inputs.CATALOG_SQL + ")"
+REJECTED_LINES_SQL = r"""
+WITH c AS (SELECT DISTINCT line_id, regexp_replace(line, '^\s+|\s+$', '', 'g') AS tl FROM cdx_lines),
+     j AS (SELECT DISTINCT line_id, regexp_replace(line, '^\s+|\s+$', '', 'g') AS tl FROM cc_index_lines)
+SELECT 'cdx_lines' AS source, CASE WHEN tl = '' THEN 'blank' ELSE 'short' END AS reason, count(*) AS lines
+FROM c WHERE tl = '' OR len(regexp_split_to_array(tl, '\s+')) < 7 GROUP BY 1, 2
+UNION ALL
+SELECT 'cc_index_lines', CASE WHEN json_valid(tl) AND starts_with(tl, '{') THEN 'no_url' ELSE 'not_json' END, count(*)
+FROM j WHERE NOT (json_valid(tl) AND starts_with(tl, '{')) OR coalesce(json_extract_string(tl, '$.url'), '') = ''
+GROUP BY 1, 2
+"""

@@ -303,3 +303,102 @@ def urlkey_disagreements(spark: SparkSession, root: str) -> DataFrame:
 
     wb = inputs.wb(spark, root).select("line_id", "url", "urlkey", url_key("url").alias("computed"))
     return wb.where(F.col("computed") != F.col("urlkey"))
+
+
+# Reference SQL (DuckDB dialect) for the reports above, as independent checks.
+_WB = "WITH wb AS (" + inputs.WB_KEYED_SQL + ") "
+_CC = "cc AS (" + inputs.CC_KEYED_SQL + "), cat AS (" + inputs.CATALOG_SQL + ") "
+_STATUS_CLASS = (
+    "CASE WHEN statuscode >= 100 AND statuscode < 600 THEN CAST(statuscode // 100 AS VARCHAR) || 'xx' ELSE 'none' END"
+)
+_PAGE_W = "OVER (PARTITION BY urlkey ORDER BY \"timestamp\", url, line_id)"
+
+CAPTURE_COUNTS_SQL = _WB + "SELECT year, statuscode, count(*) AS captures FROM wb GROUP BY year, statuscode"
+DISTINCT_MIMETYPES_SQL = _WB + "SELECT DISTINCT mimetype FROM wb"
+TEST_HOSTS_SQL = (
+    _WB + "SELECT DISTINCT host FROM (SELECT regexp_extract(regexp_replace(regexp_extract(regexp_extract(lower(url), "
+    "'^(?:[^:/?#]*://)?(.*)$', 1), '^([^/?#]*)', 1), '^.*@', ''), '^([^:]*)', 1) AS host FROM wb) WHERE host LIKE '%.test'"
+)
+LABELS_SQL = (
+    _WB + "SELECT line_id, " + _STATUS_CLASS + " AS status_class, CASE WHEN length(url) > 8 THEN substr(url, 9) ELSE '' END "
+    "AS url_tail, strftime(\"timestamp\", '%Y-%m-%d') AS day, length FROM wb"
+)
+SITE_YEAR_SQL = (
+    _WB + "SELECT split_part(urlkey, ')', 1) AS site, year, count(*) AS captures, count(DISTINCT urlkey) AS pages "
+    "FROM wb GROUP BY 1, 2"
+)
+PAGE_VERSIONS_SQL = (
+    _WB + "SELECT urlkey, count(*) AS captures, count(DISTINCT digest) AS versions, "
+    "CAST(sum(CASE WHEN rn > 1 AND digest IS DISTINCT FROM pd THEN 1 ELSE 0 END) AS BIGINT) AS changes FROM "
+    "(SELECT urlkey, digest, lag(digest) " + _PAGE_W + " AS pd, row_number() " + _PAGE_W + " AS rn FROM wb) GROUP BY urlkey"
+)
+GAPS_SQL = (
+    _WB + "SELECT urlkey, count(*) AS gaps, min(g) AS min_gap_s, max(g) AS max_gap_s, avg(g) AS mean_gap_s FROM "
+    "(SELECT urlkey, epoch(\"timestamp\") - epoch(lag(\"timestamp\") " + _PAGE_W + ") AS g FROM wb "
+    "WHERE \"timestamp\" <> TIMESTAMP '1970-01-01 00:00:00') WHERE g IS NOT NULL GROUP BY urlkey"
+)
+FIRST_LAST_SQL = (
+    _WB + "SELECT urlkey, min(\"timestamp\") AS first_seen, max(\"timestamp\") AS last_seen, count(*) AS captures, "
+    "count(DISTINCT url) AS urls FROM wb WHERE \"timestamp\" <> TIMESTAMP '1970-01-01 00:00:00' GROUP BY urlkey"
+)
+SHARED_DIGESTS_SQL = (
+    _WB + "SELECT digest, count(DISTINCT urlkey) AS n_pages, count(*) AS captures, min(\"timestamp\") AS first_seen FROM wb "
+    "WHERE digest <> '' AND mimetype <> 'warc/revisit' GROUP BY digest HAVING count(DISTINCT urlkey) >= 2"
+)
+TYPE_SHARE_SQL = (
+    _WB + "SELECT year, type, count(*) AS captures, count(*) / sum(count(*)) OVER (PARTITION BY year) AS share FROM "
+    "(SELECT year, trim(split_part(lower(mimetype), ';', 1)) AS type FROM wb WHERE year IS NOT NULL) GROUP BY year, type"
+)
+TOP_SITES_SQL = (
+    _WB + "SELECT site, captures, CAST(rank AS INTEGER) AS rank FROM (SELECT site, captures, row_number() OVER "
+    "(ORDER BY captures DESC, site) AS rank FROM (SELECT split_part(urlkey, ')', 1) AS site, count(*) AS captures FROM wb "
+    "GROUP BY 1)) WHERE rank <= 20"
+)
+REVISIT_SQL = (
+    _WB + "SELECT r.line_id, arg_max(c.line_id, (c.\"timestamp\", c.line_id)) AS original_line_id, "
+    "max(c.\"timestamp\") AS original_timestamp FROM wb r LEFT JOIN wb c ON c.urlkey = r.urlkey AND c.digest = r.digest "
+    "AND c.mimetype <> 'warc/revisit' AND c.\"timestamp\" < r.\"timestamp\" WHERE r.mimetype = 'warc/revisit' GROUP BY r.line_id"
+)
+COVERAGE_SQL = (
+    "WITH wb AS (" + inputs.WB_CAPTURES_SQL + "), " + _CC + ", w AS (SELECT urlkey, count(*) AS n FROM wb GROUP BY 1), "
+    "c AS (SELECT urlkey, count(*) AS n FROM cc GROUP BY 1), p AS (SELECT coalesce(w.urlkey, c.urlkey) AS urlkey, w.n AS wn, "
+    "c.n AS cn FROM w FULL OUTER JOIN c ON w.urlkey = c.urlkey) SELECT split_part(urlkey, ')', 1) AS site, "
+    "CAST(coalesce(sum(wn), 0) AS BIGINT) AS wb_captures, CAST(coalesce(sum(cn), 0) AS BIGINT) AS cc_captures, "
+    "count(wn) AS wb_pages, count(cn) AS cc_pages, count(CASE WHEN wn IS NOT NULL AND cn IS NOT NULL THEN 1 END) AS both_pages "
+    "FROM p GROUP BY 1"
+)
+CRAWL_STATUS_SQL = (
+    "WITH " + _CC + "SELECT crawl_id, " + _STATUS_CLASS + " AS status_class, count(*) AS captures FROM cc GROUP BY 1, 2"
+)
+FOOTPRINT_SQL = (
+    "WITH " + _CC + "SELECT crawl_id, split_part(urlkey, ')', 1) AS site, count(*) AS records, "
+    "CAST(sum(length) AS BIGINT) AS bytes FROM cc GROUP BY 1, 2"
+)
+LANGUAGES_SQL = (
+    "WITH " + _CC + "SELECT crawl_id, CASE WHEN trim(split_part(coalesce(languages, ''), ',', 1)) = '' THEN '(none)' "
+    "ELSE trim(split_part(languages, ',', 1)) END AS language, count(*) AS captures FROM cc "
+    "WHERE json_mime = 'text/html' AND json_status = '200' GROUP BY 1, 2"
+)
+OUT_OF_WINDOW_SQL = (
+    "WITH " + _CC + "SELECT cc.line_id, cc.crawl_id, cc.\"timestamp\", CASE WHEN cat.id IS NULL THEN 'unknown_crawl' "
+    "WHEN cc.\"timestamp\" < cat.from_ts THEN 'before' ELSE 'after' END AS problem FROM cc LEFT JOIN cat ON cat.id = cc.crawl_id "
+    "WHERE cat.id IS NULL OR cc.\"timestamp\" < cat.from_ts OR (cat.to_ts IS NOT NULL AND cc.\"timestamp\" > cat.to_ts)"
+)
+NOVELTY_SQL = (
+    "WITH " + _CC + ", seqs AS (SELECT id AS crawl_id, row_number() OVER (ORDER BY from_ts NULLS FIRST, position) AS seq "
+    "FROM cat), t AS (SELECT cc.crawl_id, seq, digest FROM cc JOIN seqs USING (crawl_id) WHERE digest <> ''), "
+    "f AS (SELECT digest, min(seq) AS s0 FROM t GROUP BY 1) SELECT crawl_id, count(*) AS captures, "
+    "count(DISTINCT t.digest) AS digests, count(DISTINCT CASE WHEN seq = s0 THEN t.digest END) AS new_digests, "
+    "count(DISTINCT CASE WHEN seq = s0 THEN t.digest END) / count(DISTINCT t.digest) AS new_share "
+    "FROM t JOIN f USING (digest) GROUP BY crawl_id"
+)
+TURNOVER_SQL = (
+    "WITH " + _CC + ", s AS (SELECT DISTINCT crawl_id, split_part(urlkey, ')', 1) AS site FROM cc "
+    "WHERE split_part(urlkey, ')', 1) <> ''), present AS (SELECT id AS crawl_id, from_ts, position FROM cat "
+    "WHERE id IN (SELECT crawl_id FROM s)), o AS (SELECT crawl_id, lag(crawl_id) OVER (ORDER BY from_ts NULLS FIRST, position) "
+    "AS prev FROM present) SELECT o.crawl_id, (SELECT count(*) FROM s WHERE s.crawl_id = o.crawl_id) AS sites, "
+    "(SELECT count(*) FROM s WHERE s.crawl_id = o.crawl_id AND s.site NOT IN (SELECT site FROM s p WHERE p.crawl_id = o.prev)) "
+    "AS new_sites, CASE WHEN o.prev IS NULL THEN 0 ELSE (SELECT count(*) FROM s p WHERE p.crawl_id = o.prev AND p.site NOT IN "
+    "(SELECT site FROM s WHERE s.crawl_id = o.crawl_id)) END AS lost_sites FROM o"
+)
+KEY_DISAGREEMENTS_SQL = _WB + "SELECT line_id, url, urlkey, computed_key AS computed FROM wb WHERE computed_key <> urlkey"
