@@ -81,16 +81,22 @@ def merge_captures(table: DataFrame | None, batch: DataFrame) -> DataFrame:
 def capture_table_upsert(spark: SparkSession, root: str, batches: int = 2, out: str | None = None) -> DataFrame:
     """Merge deliveries into the stored capture table batch by batch.
 
-    The lines are cut into ``batches`` deliveries by index request; each is
-    merged into the table written by the previous step, and the merged table
-    is written again (the stored table is the state between batches)."""
+    The lines are cut into ``batches`` deliveries by arrival time
+    (``fetched_at`` quantiles); each is merged into the table written by the
+    previous step, and the merged table is written again (the stored table is
+    the state between batches).  Every line belongs to exactly one batch."""
     out = out or scratch_path(spark, "capture-upsert")
-    wb = inputs.wb(spark, root, extra=["fetched_at", "request_id"]).withColumn(
-        "fetched_at", F.col("fetched_at").cast("timestamp")
-    )
+    wb = inputs.wb(spark, root, extra=["fetched_at"]).withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
+    arrival = F.unix_micros("fetched_at")
+    cuts = wb.select(arrival.alias("t")).approxQuantile("t", [i / batches for i in range(1, batches)], 0.001)
     table = None
     for i in range(batches):
-        batch = wb.where(F.pmod(F.xxhash64("request_id"), F.lit(batches)) == i)
+        cond = F.lit(True)
+        if i > 0:
+            cond = cond & (arrival >= F.lit(cuts[i - 1]))
+        if i < batches - 1:
+            cond = cond & (arrival < F.lit(cuts[i]))
+        batch = wb.where(cond)
         merged = merge_captures(table, batch)
         path = f"{out}/v{i}"
         sinks.write_table(merged, path)

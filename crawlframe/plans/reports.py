@@ -18,6 +18,7 @@ from crawlframe.functions.urls import host_of_url, site_of_key
 from crawlframe.operators import selection
 from crawlframe.operators.sequence import with_last_seen, with_previous
 from crawlframe.plans import inputs
+from crawlframe.sources.catalog import bounded_broadcast
 
 PAGE_ORDER = ["timestamp", "url", "line_id"]
 
@@ -234,7 +235,7 @@ def crawl_window_check(spark: SparkSession, root: str) -> DataFrame:
     cat = inputs.catalog(spark, root).select(
         F.col("id").alias("crawl_id"), "from_ts", "to_ts", F.lit(True).alias("_known")
     )
-    joined = cc.join(F.broadcast(cat.dropDuplicates(["crawl_id"])), "crawl_id", "left")
+    joined = cc.join(bounded_broadcast(cat.dropDuplicates(["crawl_id"])), "crawl_id", "left")
     problem = (
         F.when(F.col("_known").isNull(), "unknown_crawl")
         .when(F.col("timestamp") < F.col("from_ts"), "before")
@@ -262,7 +263,8 @@ def crawl_host_turnover(spark: SparkSession, root: str) -> DataFrame:
     present = seqs.join(sites.select("crawl_id").distinct(), "crawl_id", "left_semi")
     w = Window.orderBy("seq")
     ordered = present.select("crawl_id", "seq", F.lag("crawl_id").over(w).alias("prev_crawl"))
-    cur = sites.join(F.broadcast(ordered), "crawl_id")
+    ordered = bounded_broadcast(ordered)
+    cur = sites.join(ordered, "crawl_id")
     prev_sites = sites.select(F.col("crawl_id").alias("prev_crawl"), F.col("site").alias("_ps"), F.lit(True).alias("_in_prev"))
     # Sites of this crawl, marked when also present in the previous crawl.
     marked = cur.join(prev_sites, (cur["prev_crawl"] == prev_sites["prev_crawl"]) & (cur["site"] == prev_sites["_ps"]), "left")
@@ -272,7 +274,7 @@ def crawl_host_turnover(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("_in_prev").isNotNull(), 1)).alias("_kept"),
     )
     prev_totals = sites.groupBy(F.col("crawl_id").alias("prev_crawl")).agg(F.count(F.lit(1)).alias("_prev_sites"))
-    out = counts.join(F.broadcast(ordered), "crawl_id").join(prev_totals, "prev_crawl", "left")
+    out = counts.join(ordered, "crawl_id").join(prev_totals, "prev_crawl", "left")
     lost = F.when(F.col("prev_crawl").isNull(), F.lit(0)).otherwise(F.col("_prev_sites") - F.col("_kept"))
     return out.select("crawl_id", "sites", "new_sites", lost.cast("long").alias("lost_sites"))
 
@@ -282,7 +284,7 @@ def crawl_content_novelty(spark: SparkSession, root: str) -> DataFrame:
     earlier crawl (catalog time order) and their share."""
     cc = inputs.cc(spark, root).where(F.col("digest") != "").select("crawl_id", "digest")
     seqs = _crawl_sequence(spark, root)
-    tagged = cc.join(F.broadcast(seqs), "crawl_id")
+    tagged = cc.join(bounded_broadcast(seqs), "crawl_id")
     captures = tagged.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("captures"))
     per_crawl = tagged.select("crawl_id", "seq", "digest").distinct()
     first_seq = per_crawl.groupBy("digest").agg(F.min("seq").alias("_first"))

@@ -74,3 +74,16 @@ def test_filters_reach_the_scan(spark, tmp_path, root):
     df = spark.read.parquet(f"{stored}/captures").where((F.col("year") == 2019) & (F.col("statuscode") == 200))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "PushedFilters: [IsNotNull(statuscode), EqualTo(statuscode,200)]" in plan
+
+
+def test_capture_calls(spark, root):
+    import pytest
+
+    from crawlframe.captures import crawl_captures, wayback_captures
+
+    got = wayback_captures(spark, root, url="example.com", statuscode=200, collapse=["year"], max_results=5)
+    years = [r.year for r in got.collect()]
+    assert len(years) <= 5 and len(set(years)) == len(years)
+    assert crawl_captures(spark, root, url="example.org", max_results=5).count() <= 5
+    with pytest.raises(ValueError):
+        wayback_captures(spark, root, collapse="month")
