@@ -112,3 +112,81 @@ def fetch_warc_records(captures: DataFrame, records: DataFrame, keep_status: boo
     if not keep_status:
         drop.append("http_status")
     return parsed.drop(*drop)
+
+
+# ------------------------------------------------------------ live services
+
+REPLAY_BASE = "https://web.archive.org"
+WARC_BASE = "https://data.commoncrawl.org"
+
+
+def fetch_remote_snapshots(
+    captures: DataFrame,
+    base: str = REPLAY_BASE,
+    transport_for_row=None,
+    policy=None,
+    threads: int = 4,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Add ``body`` and ``error`` by requesting ``{base}/web/{stamp}id_/{url}``
+    from a live replay service on the executors (retries as in
+    :mod:`crawlframe.sources.remote`); bodies are inflated when compressed.
+    Select and limit first: one request is made per row.  ``tasks``
+    spreads the rows over that many tasks before fetching."""
+    from crawlframe.sources import remote
+
+    staged = captures if "stamp" in captures.columns else captures.withColumn("stamp", format_stamp("timestamp"))
+    staged = staged.withColumn("_request", F.concat(F.lit(base.rstrip("/")), replay_request_path()))
+    missing = (F.coalesce(F.col("url"), F.lit("")) == "") | (F.coalesce(F.col("stamp"), F.lit("")) == "")
+    to_fetch = staged.where(~missing).select("line_id", "_request")
+    if tasks:
+        to_fetch = to_fetch.repartition(tasks)
+    got = remote.fetch_rows(to_fetch, "_request", transport_for_row or remote.plain_http, policy or remote.RetryPolicy(), threads)
+    joined = staged.join(got.select("line_id", F.col("body").alias("_got"), F.col("error").alias("_err")), "line_id", "left")
+    joined = joined.withColumn("error", F.when(missing, F.lit(MISSING_POINTER)).otherwise(F.col("_err")))
+    decoded = decode_bodies(joined.withColumn("_got", F.when(F.col("error").isNull(), F.col("_got"))), "_got")
+    out = decoded.withColumn("body", F.coalesce(F.col("_got"), F.lit(b"").cast("binary")))
+    drop = ["_request", "_got", "_err"] + ([] if "stamp" in captures.columns else ["stamp"])
+    return out.drop(*drop)
+
+
+def fetch_remote_records(
+    captures: DataFrame,
+    base: str = WARC_BASE,
+    transport_for_row=None,
+    policy=None,
+    threads: int = 4,
+) -> DataFrame:
+    """Add the parsed WARC record of each crawl capture by reading bytes
+    ``[offset, offset + length)`` of ``{base}/{filename}`` on the executors.
+
+    Rows are range-partitioned by ``(filename, offset)`` first, so each task
+    reads neighbouring ranges of the same files.  Missing pointers, failed
+    reads and data that is not one complete gzip member set ``error``."""
+    from crawlframe.sources import remote
+
+    valid = (F.col("filename") != "") & (F.col("length") > 0)
+    staged = captures.withColumn("_url", F.concat(F.lit(base.rstrip("/") + "/"), F.col("filename")))
+    to_fetch = (
+        staged.where(valid)
+        .select("line_id", "_url", "filename", "offset", "length")
+        .repartitionByRange("filename", "offset")
+        .sortWithinPartitions("filename", "offset")
+    )
+    got = remote.fetch_rows(
+        to_fetch.select("line_id", "_url", "offset", "length"), "_url",
+        transport_for_row or remote.ranged_http(), policy or remote.RetryPolicy(), threads,
+    )
+    joined = staged.join(got.select("line_id", F.col("body").alias("_w_bytes"), F.col("error").alias("_w_err")), "line_id", "left")
+    inflated = inflate_records(joined, "_w_bytes", "_w_record")
+    error = (
+        F.when(F.col("filename") == "", F.lit("Missing WARC filename"))
+        .when(F.col("length") <= 0, F.lit("Missing WARC record length"))
+        .when(F.col("_w_err").isNotNull(), F.col("_w_err"))
+        .when(F.col("_w_record").isNull(), F.lit("Record is not one complete gzip member"))
+    )
+    inflated = inflated.withColumn("error", error).withColumn(
+        "_w_record", F.when(F.col("error").isNull(), F.col("_w_record"))
+    )
+    parsed = split_records(inflated, "_w_record")
+    return parsed.drop("_url", "_w_bytes", "_w_err", "_w_record", "member_size", "http_status")
