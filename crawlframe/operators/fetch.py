@@ -43,7 +43,7 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def fetch_snapshots(captures: DataFrame, snapshots: DataFrame) -> DataFrame:
+def fetch_snapshots(captures: DataFrame, snapshots: DataFrame, reduce_store: bool = True) -> DataFrame:
     """Add ``body`` (binary) and ``error`` (NULL on success) to WB captures.
 
     The capture's request path is ``/web/{stamp}id_/{url}`` (the raw stamp
@@ -51,13 +51,25 @@ def fetch_snapshots(captures: DataFrame, snapshots: DataFrame) -> DataFrame:
     ``timestamp``).  A stored response with status below 400 gives its body,
     inflated when it is gzip or zlib data; a missing response, an error status
     or a capture without URL or stamp gives an error and an empty body.
+
+    With ``reduce_store`` the store is first cut down to the request paths
+    the selection needs (an inner join, which Spark broadcasts from the
+    selection side when it is small), so a ten-row selection never shuffles
+    the body store.  Turn it off when the selection is most of the table.
+    Materialise a small selection first (a checkpoint) so it is computed once.
     """
     staged = captures
     if "stamp" not in staged.columns:
         staged = staged.withColumn("stamp", format_stamp("timestamp"))
     staged = staged.withColumn("_request_path", replay_request_path())
-    latest = latest_snapshots(snapshots).withColumnRenamed("request_path", "_request_path")
-    bodies = snapshots.select(F.col("snapshot_id").alias("_snapshot_id"), F.col("body").alias("_stored"))
+    relevant = snapshots
+    if reduce_store:
+        needed = staged.select(F.col("_request_path").alias("request_path")).distinct()
+        relevant = snapshots.join(needed, "request_path")
+    latest = latest_snapshots(relevant).withColumnRenamed("request_path", "_request_path")
+    bodies = relevant.select(F.col("snapshot_id").alias("_snapshot_id"), F.col("body").alias("_stored"))
+    if reduce_store:
+        bodies = bodies.join(latest.select("_snapshot_id").distinct(), "_snapshot_id")
     joined = staged.join(latest, "_request_path", "left").join(bodies, "_snapshot_id", "left")
     missing = (F.coalesce(F.col("url"), F.lit("")) == "") | (F.coalesce(F.col("stamp"), F.lit("")) == "")
     error = (
@@ -78,7 +90,9 @@ def fetch_snapshots(captures: DataFrame, snapshots: DataFrame) -> DataFrame:
     return out.drop(*drop)
 
 
-def fetch_warc_records(captures: DataFrame, records: DataFrame, keep_status: bool = False) -> DataFrame:
+def fetch_warc_records(
+    captures: DataFrame, records: DataFrame, keep_status: bool = False, reduce_store: bool = True
+) -> DataFrame:
     """Add the parsed record of each CC capture: ``warc_version,
     warc_headers, http_version, headers, body`` and ``error``.
 
@@ -86,14 +100,21 @@ def fetch_warc_records(captures: DataFrame, records: DataFrame, keep_status: boo
     valid position.  A missing record, data that is not one complete gzip
     member, an empty filename or a zero length sets ``error`` and leaves the
     payload columns NULL; the job goes on.  ``keep_status`` also returns the
-    HTTP status of the record as ``http_status``.
+    HTTP status of the record as ``http_status``.  ``reduce_store`` as in
+    :func:`fetch_snapshots`.
     """
+    # Only the records the selection points at leave the store: an inner
+    # join with the distinct pointers (broadcastable when the selection is
+    # small) before the records meet the captures.
     store = records.select(
         F.col("filename").alias("_w_file"),
         F.col("byte_offset").alias("_w_offset"),
         F.col("content").alias("_w_content"),
         F.lit(True).alias("_w_found"),
     )
+    if reduce_store:
+        needed = captures.select(F.col("filename").alias("_w_file"), F.col("offset").alias("_w_offset")).distinct()
+        store = store.join(needed, ["_w_file", "_w_offset"])
     cond = (F.col("filename") == F.col("_w_file")) & (F.col("offset") == F.col("_w_offset"))
     joined = captures.join(store, cond, "left")
     staged = inflate_records(joined, "_w_content", "_w_record")

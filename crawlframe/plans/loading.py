@@ -132,7 +132,9 @@ def export_bodies(spark: SparkSession, root: str, target: str | None = None) ->
     manifest of files written (also stored under ``_manifest``)."""
     target = target or scratch_path(spark, "bodies")
     wb = inputs.wb(spark, root, extra=["stamp"])
-    fetched = fetch.fetch_snapshots(wb, inputs.replay_store(spark, root)).where(F.col("error").isNull())
+    fetched = fetch.fetch_snapshots(wb, inputs.replay_store(spark, root), reduce_store=False).where(
+        F.col("error").isNull()
+    )
     manifest = sinks.export_bodies(fetched, target)
     sinks.write_table(manifest, f"{target}/_manifest")
     return spark.read.parquet(f"{target}/_manifest")

@@ -16,6 +16,7 @@ from crawlframe.operators import crawls as crawl_ops
 from crawlframe.operators import fetch, records, scope, selection
 from crawlframe.operators.records import decode_bodies
 from crawlframe.plans import inputs
+from crawlframe.session import cut_lineage
 from crawlframe.sources.cdx import WB_COLUMNS
 from crawlframe.sources.cdx_json import CC_COLUMNS
 
@@ -25,14 +26,14 @@ PAYLOAD_COLUMNS = ["warc_version", "warc_headers", "http_version", "headers", "b
 def fetch_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Every WB capture with its archived body (decoded) or an error."""
     wb = inputs.wb(spark, root, extra=["stamp"])
-    out = fetch.fetch_snapshots(wb, inputs.replay_store(spark, root))
+    out = fetch.fetch_snapshots(wb, inputs.replay_store(spark, root), reduce_store=False)
     return out.select(*WB_COLUMNS, "body", "error")
 
 
 def fetched_records(spark: SparkSession, root: str) -> DataFrame:
     """Every CC capture with its parsed WARC record (or an error)."""
     cc = inputs.cc(spark, root)
-    return fetch.fetch_warc_records(cc, inputs.warc_store(spark, root))
+    return fetch.fetch_warc_records(cc, inputs.warc_store(spark, root), reduce_store=False)
 
 
 def fetch_warc_records(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +83,9 @@ def page_history(
     ).where((F.col("statuscode") == 200) & (F.col("mimetype") == "text/html"))
     chosen = chosen.where(F.col("timestamp") > F.to_timestamp(F.lit(after)))
     per_year = selection.keep_first(chosen, ["year"], ["timestamp", "url", "line_id"])
-    limited = per_year.orderBy("year").limit(years)
+    # At most ``years`` rows: stored once, so the selection is not recomputed
+    # by each branch of the retrieval.
+    limited = cut_lineage(per_year.orderBy("year").limit(years))
     fetched = fetch.fetch_snapshots(limited, inputs.replay_store(spark, root))
     text = F.make_valid_utf8(F.col("body").cast("string"))
     title = F.when(F.col("error").isNull(), html_title(text, ignore_case=False))
@@ -91,7 +94,7 @@ def page_history(
 
 def _ok_records(spark: SparkSession, root: str, keep_status: bool = False) -> DataFrame:
     cc = inputs.cc(spark, root)
-    fetched = fetch.fetch_warc_records(cc, inputs.warc_store(spark, root), keep_status=keep_status)
+    fetched = fetch.fetch_warc_records(cc, inputs.warc_store(spark, root), keep_status=keep_status, reduce_store=False)
     return fetched.where(F.col("error").isNull())
 
 
@@ -211,7 +214,7 @@ def crawl_captures_query(
     cc = crawl_ops.latest_crawl(inputs.cc(spark, root), inputs.catalog(spark, root))
     key = url_key("url")
     chosen = cc.where((key.startswith(site + ")") | key.startswith(site + ",")) & (F.col("statuscode") == status))
-    first = selection.first_captures(chosen, n)
+    first = cut_lineage(selection.first_captures(chosen, n))
     fetched = fetch.fetch_warc_records(first, inputs.warc_store(spark, root))
     return fetched.select(*CC_COLUMNS, "rank", *PAYLOAD_COLUMNS)
 
