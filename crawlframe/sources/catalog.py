@@ -68,3 +68,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int = CATALOG_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# The catalog as published by a crawl index: one JSON array of objects.
+CATALOG_ENTRY = "array<struct<id:string,name:string,`from`:string,`to`:string,`cdx-api`:string>>"
+
+
+def read_catalog_json(spark, path: str) -> DataFrame:
+    """Raw catalog rows (``position, id, name, from_raw, to_raw, cdx_api``)
+    from a JSON array file; feed them to :func:`parse_catalog`.  The file is
+    one small document, so it is read whole."""
+    doc = spark.read.text(path, wholetext=True)
+    entries = doc.select(F.posexplode(F.from_json("value", CATALOG_ENTRY)).alias("position", "e"))
+    return entries.select(
+        F.col("position").cast("int").alias("position"),
+        F.col("e.id").alias("id"),
+        F.col("e.name").alias("name"),
+        F.coalesce(F.col("e.from"), F.lit("")).alias("from_raw"),
+        F.coalesce(F.col("e.to"), F.lit("")).alias("to_raw"),
+        F.col("e.`cdx-api`").alias("cdx_api"),
+    )

@@ -45,46 +45,56 @@ def cdx_tokens(line) -> Column:
     )
 
 
-def cdx_reject_reason(tokens: Column) -> Column:
-    """``blank`` for no token, ``short`` for one to six, NULL when accepted."""
+def cdx_reject_reason(tokens: Column, n_fields: int = 7) -> Column:
+    """``blank`` for no token, ``short`` for fewer than ``n_fields``, NULL
+    when accepted."""
     n = F.size(tokens)
-    return F.when(n == 0, "blank").when(n < 7, "short")
+    return F.when(n == 0, "blank").when(n < n_fields, "short")
 
 
-def parse_cdx_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+def parse_cdx_lines(
+    lines: DataFrame, line_col: str = "line", keep: list[str] | None = None, fields: list[str] | None = None
+) -> DataFrame:
     """Parse index lines into typed capture columns.
 
     Returns every input row with the capture columns and ``reject_reason``
     (NULL for accepted lines).  ``keep`` lists input columns to carry along
-    (``line_id`` is always kept).
+    (``line_id`` is always kept).  ``fields`` is the subset of index fields
+    the lines hold, in the service's fixed order (all seven by default);
+    absent text fields read as ``''``, absent numbers as 0 and an absent
+    stamp as the epoch.
     """
     keep = [c for c in (keep or []) if c != "line_id"]
+    order = [f for f in CDX_FIELDS if f in (fields or CDX_FIELDS)]
     tok = cdx_tokens(line_col)
     staged = lines.select("line_id", *keep, tok.alias("_tok"))
     t = F.col("_tok")
 
-    def field(i: int) -> Column:
-        return F.get(t, i)
+    def field(name: str) -> Column:
+        return F.get(t, order.index(name)) if name in order else F.lit(None).cast("string")
 
-    stamp = field(1)
+    def text(name: str) -> Column:
+        return F.coalesce(repair_utf8(field(name)), F.lit(""))
+
+    stamp = F.coalesce(field("timestamp"), F.lit(""))
     return staged.select(
         "line_id",
-        repair_utf8(field(2)).alias("url"),
+        text("original").alias("url"),
         parse_stamp(stamp).alias("timestamp"),
-        repair_utf8(field(0)).alias("urlkey"),
-        repair_utf8(field(3)).alias("mimetype"),
-        integer_or_zero(field(4), "int").alias("statuscode"),
-        repair_utf8(field(5)).alias("digest"),
-        integer_or_zero(field(6), "long").alias("length"),
+        text("urlkey").alias("urlkey"),
+        text("mimetype").alias("mimetype"),
+        integer_or_zero(field("statuscode"), "int").alias("statuscode"),
+        text("digest").alias("digest"),
+        integer_or_zero(field("length"), "long").alias("length"),
         stamp_year(stamp).alias("year"),
         stamp_month(stamp).alias("month"),
         stamp.alias("stamp"),
         *keep,
-        cdx_reject_reason(t).alias("reject_reason"),
+        cdx_reject_reason(t, len(order)).alias("reject_reason"),
     )
 
 
-def wb_captures(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def wb_captures(lines: DataFrame, extra: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
     """Accepted index lines as WB captures, one row per ``line_id``.
 
     Rows sharing a ``line_id`` are redeliveries of one line, so one is kept.
@@ -94,7 +104,7 @@ def wb_captures(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """
     extra = extra or []
     keep = [c for c in extra if c in lines.columns]
-    parsed = parse_cdx_lines(lines, keep=keep)
+    parsed = parse_cdx_lines(lines, keep=keep, fields=fields)
     # Accept after the dedup: a filter there cannot be pushed into the parse
     # projection, so each line is tokenised once instead of once per use.
     return (
@@ -114,3 +124,19 @@ def cdx_rejects(lines: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .dropDuplicates(["line_id"])
     )
+
+
+def read_cdx_files(spark, paths, fields: list[str] | None = None) -> DataFrame:
+    """WB captures from index text files (plain or ``.gz``, one line each).
+
+    ``fields`` names the fields each line holds, in the service's fixed
+    order (a subset of ``urlkey timestamp original mimetype statuscode digest
+    length``, as requested with ``fl=``); missing fields read as their
+    sentinels.  Line ids are the line's position in the input, made unique
+    with ``monotonically_increasing_id``."""
+    text = spark.read.text(paths)
+    lines = text.select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+    unknown = [f for f in (fields or []) if f not in CDX_FIELDS]
+    if unknown:
+        raise ValueError(f"unknown index fields {unknown}")
+    return wb_captures(lines, fields=fields)

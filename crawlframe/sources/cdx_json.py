@@ -115,3 +115,12 @@ def cc_rejects(lines: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .dropDuplicates(["line_id"])
     )
+
+
+def read_cdx_json_files(spark, paths, crawl_id: str) -> DataFrame:
+    """CC captures from JSON index text files of one crawl."""
+    text = spark.read.text(paths)
+    lines = text.select(
+        F.monotonically_increasing_id().alias("line_id"), F.lit(crawl_id).alias("crawl_id"), F.col("value").alias("line")
+    )
+    return cc_captures(lines)
