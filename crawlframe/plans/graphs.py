@@ -14,7 +14,11 @@ def duplicate_content_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Pages (urlkeys) clustered by shared content digests, transitively;
     clusters of two or more pages, labelled by their least urlkey."""
     wb = inputs.wb(spark, root).where((F.col("digest") != "") & (F.col("mimetype") != "warc/revisit"))
-    comps = connected_components(wb.select("urlkey", "digest"), "urlkey", "digest")
+    edges = wb.select("urlkey", "digest").distinct()
+    # Only a digest held by two or more pages links anything; every other
+    # page is a cluster of one and never reported.
+    shared = edges.groupBy("digest").agg(F.count(F.lit(1)).alias("_pages")).where(F.col("_pages") >= 2).select("digest")
+    comps = connected_components(edges.join(shared, "digest"), "urlkey", "digest")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "component").where(F.col("size") >= 2).select(
         "urlkey", F.col("component").alias("cluster"), "size"
