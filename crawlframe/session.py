@@ -47,16 +47,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder, so later steps (and lost
-    executors) never recompute a long or iterative lineage.
-
-    The input is persisted while it is checkpointed: the checkpoint writer
-    then reads the cached blocks instead of computing the input a second
-    time.  The cache is released once the checkpoint files exist."""
-    from pyspark import StorageLevel
-
+    executors) never recompute a long or iterative lineage.  The eager
+    checkpoint computes ``df`` once, writing it as it goes."""
     checkpoint_root(df.sparkSession)
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    return df.checkpoint(eager=True)
