@@ -404,3 +404,38 @@ TURNOVER_SQL = (
     "(SELECT site FROM s WHERE s.crawl_id = o.crawl_id)) END AS lost_sites FROM o"
 )
 KEY_DISAGREEMENTS_SQL = _WB + "SELECT line_id, url, urlkey, computed_key AS computed FROM wb WHERE computed_key <> urlkey"
+
+
+def capture_volume_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Archive growth per site and calendar month of the stamp: captures,
+    distinct pages and distinct content digests (months of unreadable stamps
+    form their own NULL groups)."""
+    wb = inputs.wb(spark, root).withColumn("site", site_of_key("urlkey"))
+    return wb.groupBy("site", "year", "month").agg(
+        F.count(F.lit(1)).alias("captures"),
+        F.countDistinct("urlkey").alias("pages"),
+        F.countDistinct("digest").alias("digests"),
+    )
+
+
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How pages change HTTP status between consecutive captures (in
+    ``(timestamp, url, line_id)`` order per urlkey): one row per ``(from,
+    to)`` status pair with the number of such steps, including unchanged
+    pairs.  Link-rot shows as 200 -> 404 steps."""
+    wb = inputs.wb(spark, root).select("line_id", "urlkey", "timestamp", "url", "statuscode")
+    seq = with_previous(wb, ["urlkey"], PAGE_ORDER, ["statuscode", "line_id"], prefix="p_", max_rows=inputs.line_count(spark, root))
+    steps = seq.where(F.col("p_line_id").isNotNull())
+    return steps.groupBy(F.col("p_statuscode").alias("from_status"), F.col("statuscode").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("transitions")
+    )
+
+
+MONTHLY_VOLUME_SQL = (
+    _WB + "SELECT split_part(urlkey, ')', 1) AS site, year, month, count(*) AS captures, count(DISTINCT urlkey) AS pages, "
+    "count(DISTINCT digest) AS digests FROM wb GROUP BY 1, 2, 3"
+)
+STATUS_TRANSITIONS_SQL = (
+    _WB + "SELECT ps AS from_status, statuscode AS to_status, count(*) AS transitions FROM (SELECT statuscode, "
+    "lag(statuscode) " + _PAGE_W + " AS ps, row_number() " + _PAGE_W + " AS rn FROM wb) WHERE rn > 1 GROUP BY 1, 2"
+)
