@@ -8,7 +8,9 @@ These operators cut each *hot* group into time pieces first:
    ``rows_per_piece`` rows are hot; there are at most ``rows / rows_per_piece``
    of them.
 2. For each hot group, approximate quantiles of the first order column (a
-   timestamp) give ``pieces - 1`` cut points.  A row's piece is the number of
+   timestamp) give ``pieces - 1`` cut points; ``pieces`` follows from the
+   largest hot group (about ``rows_per_piece`` rows per piece, at most
+   ``MAX_PIECES``).  A row's piece is the number of
    cut points at or below its value, so pieces follow the sequence order and
    the assignment is a pure function of the data (the same on every
    recomputation, unlike partition ids after a sampled range shuffle).
@@ -32,10 +34,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# A group with more rows than this is cut into time pieces.
+# A group with more rows than this is cut into time pieces of about this size.
 ROWS_PER_PIECE = 1_000_000
-# Number of pieces a hot group is cut into.
-PIECES = 64
+# Upper bound on the pieces of one group (cut points per hot group).
+MAX_PIECES = 4096
 # Summary tables joined back to every row are broadcast up to this many rows.
 SUMMARY_BROADCAST_ROWS = 2_000_000
 
@@ -53,19 +55,24 @@ class _Pieces:
     """Rows tagged with their piece, and how to join per-piece summaries."""
 
     def __init__(
-        self, df: DataFrame, group: list[str], order: list[str], rows_per_piece: int, pieces: int,
+        self, df: DataFrame, group: list[str], order: list[str], rows_per_piece: int, pieces: int | None,
         max_rows: int | None = None,
     ):
         split = _split_value(df, order[0])
         counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_seq_n"))
-        self.hot = counts.where(F.col("_seq_n") > rows_per_piece).select(*group)
+        hot_counts = counts.where(F.col("_seq_n") > rows_per_piece)
+        self.hot = hot_counts.select(*group)
         if max_rows is not None and max_rows <= rows_per_piece:
             # No group can be hot when the whole input is within one piece.
-            self.n_hot = 0
+            self.n_hot, largest = 0, 0
         else:
-            # One small action: the number of hot groups.  Every summary below
-            # has at most n_hot * pieces rows, which decides broadcast or shuffle.
-            self.n_hot = self.hot.count()
+            # One small action: how many groups are hot and how large the
+            # largest is.  The piece count follows from the largest, and every
+            # summary below has at most n_hot * pieces rows.
+            stats = hot_counts.agg(F.count(F.lit(1)).alias("n"), F.max("_seq_n").alias("top")).first()
+            self.n_hot, largest = int(stats["n"]), int(stats["top"] or 0)
+        if pieces is None:
+            pieces = min(MAX_PIECES, max(2, -(-largest // rows_per_piece)))
         self.group = group
         self.broadcast = self.n_hot * pieces <= SUMMARY_BROADCAST_ROWS
         if self.n_hot == 0:
@@ -75,7 +82,7 @@ class _Pieces:
         cuts = (
             self.hot_rows(df)
             .groupBy(*group)
-            .agg(F.percentile_approx(split, probs, 10_000).alias("_seq_cuts"))
+            .agg(F.percentile_approx(split, probs, max(10_000, 100 * pieces)).alias("_seq_cuts"))
         )
         tagged = df.join(self.small(cuts), group, "left")
         piece = F.size(F.filter("_seq_cuts", lambda c: c <= split))
@@ -101,7 +108,7 @@ def with_previous(
     cols: list[str],
     prefix: str = "prev_",
     rows_per_piece: int = ROWS_PER_PIECE,
-    pieces: int = PIECES,
+    pieces: int | None = None,
     max_rows: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the value in the row just
@@ -140,7 +147,7 @@ def with_next(
     cols: list[str],
     prefix: str = "next_",
     rows_per_piece: int = ROWS_PER_PIECE,
-    pieces: int = PIECES,
+    pieces: int | None = None,
     max_rows: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + c``: the value in the row just after, within ``group``
@@ -178,7 +185,7 @@ def with_last_seen(
     value: Column,
     out_col: str,
     rows_per_piece: int = ROWS_PER_PIECE,
-    pieces: int = PIECES,
+    pieces: int | None = None,
     max_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the last non-NULL ``value`` among the rows up to and

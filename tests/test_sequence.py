@@ -24,8 +24,8 @@ def rows(spark):
     return spark.createDataFrame(data, "id long, k string, ts timestamp, u string, v string")
 
 
-@pytest.mark.parametrize("rows_per_piece", [10, 10**6])
-def test_previous_next_and_last_seen(spark, rows, rows_per_piece):
+@pytest.mark.parametrize("rows_per_piece,pieces", [(10, 8), (10, None), (10**6, None)])
+def test_previous_next_and_last_seen(spark, rows, rows_per_piece, pieces):
     order = ["ts", "u", "id"]
     w = Window.partitionBy("k").orderBy(*order)
     want = rows.select(
@@ -35,9 +35,9 @@ def test_previous_next_and_last_seen(spark, rows, rows_per_piece):
         F.lead("id").over(w).alias("nid"),
         F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("lv"),
     )
-    prev = with_previous(rows, ["k"], order, ["v", "id"], prefix="p_", rows_per_piece=rows_per_piece, pieces=8)
-    nxt = with_next(rows, ["k"], order, ["id"], prefix="n_", rows_per_piece=rows_per_piece, pieces=8)
-    last = with_last_seen(rows, ["k"], order, F.col("v"), "lv2", rows_per_piece=rows_per_piece, pieces=8)
+    prev = with_previous(rows, ["k"], order, ["v", "id"], prefix="p_", rows_per_piece=rows_per_piece, pieces=pieces)
+    nxt = with_next(rows, ["k"], order, ["id"], prefix="n_", rows_per_piece=rows_per_piece, pieces=pieces)
+    last = with_last_seen(rows, ["k"], order, F.col("v"), "lv2", rows_per_piece=rows_per_piece, pieces=pieces)
     got = (
         prev.select("id", "p_v", "p_id")
         .join(nxt.select("id", "n_id"), "id")
