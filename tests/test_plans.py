@@ -13,6 +13,7 @@ METADATA_JOBS = [
     selection.first_captures, selection.page_captures, selection.top_captures, selection.per_crawl_quota,
     reports.capture_counts, reports.content_versions_per_url, reports.capture_intervals,
     reports.shared_content_digests, reports.revisit_originals, reports.top_sites, reports.archive_coverage_compare,
+    reports.capture_volume_by_month, reports.status_transitions,
 ]
 
 
