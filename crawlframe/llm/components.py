@@ -1,0 +1,33 @@
+"""Connected components of a large graph by alternating stars."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from crawlframe.session import cut_lineage
+
+
+def components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``node, component`` for every node of the edges (a, b); the component is its least node.
+
+    Each round hangs the neighbours of every node on the least of them, first
+    the larger ones, then the smaller ones.  The number of rounds grows with the
+    logarithm of the number of nodes, not with the length of chains.  Minima are
+    combined before the shuffle, so a node with very many edges is no burden.
+    """
+    links = cut_lineage(edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    state = None
+    while True:
+        both = links.unionAll(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        links = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").distinct()
+        least = links.groupBy("u").agg(F.min("v").alias("m"))
+        links = cut_lineage(
+            links.join(least, "u").select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v")))).alias("e"))
+            .select("e.u", "e.v").where("u != v").distinct()
+        )
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v") % 1000003)).first()
+        if now == state:
+            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionAll(links.select("v", "v").distinct())
+        state = now
