@@ -24,15 +24,16 @@ BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[int, np.ndarray] = {}
 
 
-def _byte_values() -> np.ndarray:
-    """One random odd value for each byte; 0 for spaces, A-Z as a-z."""
+def _byte_values(fold: bool) -> np.ndarray:
+    """One random odd value for each byte; 0 for spaces; if fold, A-Z as a-z."""
     values = np.random.default_rng(2024).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-    values[65:91] = values[97:123]
+    if fold:
+        values[65:91] = values[97:123]
     values[SPACES] = 0
     return values
 
 
-BYTE_VALUES = _byte_values()
+BYTE_VALUES = {fold: _byte_values(fold) for fold in (True, False)}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -56,7 +57,7 @@ class Words:
     """The words of a block, in order."""
 
     hashes: np.ndarray
-    """64-bit hash of each word's bytes, with A-Z lower-cased."""
+    """64-bit hash of each word's bytes."""
     starts: np.ndarray
     """First byte of each word in the block."""
     ends: np.ndarray
@@ -80,8 +81,9 @@ class Block:
     def column(self, name: str) -> np.ndarray:
         return self.rows.column(name).to_numpy(zero_copy_only=False)
 
-    def words(self) -> Words:
-        values = BYTE_VALUES[self.raw]
+    def words(self, fold: bool = True) -> Words:
+        """fold: words that differ in the case of A-Z only get the same hash."""
+        values = BYTE_VALUES[fold][self.raw]
         inside = values != 0
         first = inside.copy()
         first[1:] &= ~inside[:-1]
