@@ -58,12 +58,13 @@ class SuffixQueue:
         return np.frombuffer(self.file.read(8 * part[1]), np.int64)
 
     def pop(self, byte: int) -> Iterator[np.ndarray]:
-        """Take out a byte's suffixes in order, also those that arrive meanwhile."""
-        parts = self.parts[byte]
-        while parts:
-            part = parts.pop(0)
-            self.held -= len(part) if isinstance(part, np.ndarray) else 0
-            yield self._read(part)
+        """Take out a byte's suffixes in order, also those that arrive meanwhile;
+        small arrivals are taken together."""
+        while parts := self.parts[byte]:
+            taken = 1 + int(np.searchsorted(np.cumsum([len(p) if isinstance(p, np.ndarray) else p[1] for p in parts]), self.limit))
+            self.parts[byte] = parts[taken:]
+            self.held -= sum(len(p) for p in parts[:taken] if isinstance(p, np.ndarray))
+            yield np.concatenate([self._read(p) for p in parts[:taken]])
 
     def each(self, byte: int, backwards: bool = False) -> Iterator[np.ndarray]:
         """Read a byte's suffixes and leave them in."""
@@ -141,9 +142,9 @@ def sorted_suffixes(text: np.ndarray, depth: int, queued: int = QUEUED) -> Itera
     names = np.empty(len(seeds) + 1, np.int64)
     names[index] = np.cumsum(new)
     names[-1] = 0
-    # Names of longer and longer stretches, until they reach depth or differ.
+    # Names of longer and longer stretches, until they reach depth or differ; a stretch has two bytes at least.
     reach, count = 1, int(new.sum())
-    while count < len(seeds) and reach < depth:
+    while count < len(seeds) and 2 * reach < depth:
         ahead = names[np.minimum(np.arange(len(seeds)) + reach, len(seeds))]
         kinds, found = np.unique(names[:-1] * (len(seeds) + 1) + ahead, return_inverse=True)
         names[:-1], reach, count = found + 1, 2 * reach, len(kinds)
