@@ -206,7 +206,8 @@ def encode_texts(
 
     By default returns ``id_col, token_ids``; finish and schema (columns after
     the id) let a caller derive something smaller where the ids are made.  Null
-    and empty texts have no ids.  Ids must be unique; rows without one are left out.
+    and empty texts have no ids.  Rows without an id are left out; of rows repeated
+    with the same id, texts longer than leaf_chars come out once, others each time.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         model = f.read()
@@ -215,7 +216,7 @@ def encode_texts(
     long = F.length("_text") > leaf_chars
     short = texts.where(~long).mapInArrow(partial(_encode_short, model=model, finish=finish), schema)
     parts = F.regexp_extract_all("_text", F.lit(f"(?s).{{1,{leaf_chars}}}"), F.lit(0))
-    leaves = texts.where(long).select("id", F.posexplode(parts).alias("leaf", "_text")).repartition("id", "leaf")
+    leaves = texts.where(long).select("id", F.posexplode(parts).alias("leaf", "_text")).dropDuplicates(["id", "leaf"])
     kind = texts.schema["id"].dataType.simpleString()
     leaves = leaves.mapInArrow(partial(_encode_leaves, model=model), f"id {kind}, leaf int, _text string, ids array<long>, starts array<long>")
     joined = leaves.groupBy("id").applyInArrow(lambda table: _join_document(table, model, finish), schema)

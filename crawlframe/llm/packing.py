@@ -168,8 +168,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
 
     Returns one row per piece: ``id_col, piece, start, length, ids_crc32,
     sequence_id, offset``.  Only documents longer than a sequence are cut.  Null
-    and empty texts are an end token alone.  Ids must be unique; rows without one
-    are left out.
+    and empty texts are an end token alone.  Rows without an id are left out; rows
+    repeated with the same id are packed each.
     """
     pieces = cut_lineage(
         encode_texts(docs, tokenizer_file, id_col, text_col, partial(_pieces, capacity=capacity), "piece int, start long, length long, ids_crc32 long")

@@ -138,13 +138,18 @@ def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             doc, begins, strings, anchor, _ = segments(block, length)
             first = np.searchsorted(doc, np.arange(len(block)))
             chosen = np.concatenate([f + np.unique(np.frombuffer(b"".join(n.as_py()), np.uint32)).astype(np.int64) for f, n in zip(first, block.rows.column("numbers"), strict=True)])
-            raw, seen, texts = block.raw.tobytes(), set(), []
-            for b, n in zip(begins[chosen].tolist(), strings[chosen].tolist(), strict=True):
-                text = raw[b : b + n + length - 1]
-                texts.append(None if text in seen else text)
-                seen.add(text)
+            ids, starts = block.column("id"), begins - block.offsets[doc]
+            raw, seen, places, texts, own = block.raw.tobytes(), set(), set(), [], []
+            for k in chosen.tolist():
+                text, place = raw[begins[k] : begins[k] + strings[k] + length - 1], (ids[doc[k]], starts[k])
+                if place not in places:
+                    places.add(place)
+                    own.append(k)
+                    texts.append(None if text in seen else text)
+                    seen.add(text)
+            chosen = np.array(own, np.int64)
             columns = [
-                block.rows.column("id").take(pa.array(doc[chosen])), pa.array(begins[chosen] - block.offsets[doc[chosen]]),
+                block.rows.column("id").take(pa.array(doc[chosen])), pa.array(starts[chosen]),
                 pa.array(strings[chosen]), pa.array(anchor[chosen].view(np.int64)), pa.array(texts, pa.binary()),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["id", "start", "strings", "anchor", "segment"])
@@ -177,19 +182,22 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
     """Spans to remove, from the segments of one shard in order of document and start."""
     seen: set[bytes] = set()
     kept: list[pa.RecordBatch] = []
+    last = None
     with tempfile.SpooledTemporaryFile(max_size=IN_MEMORY) as file:
         for batch in batches:
-            fresh = []
-            for segment in batch.column("segment"):
+            fresh, old = [], []
+            for segment, *place in zip(batch.column("segment"), batch.column("id").to_pylist(), batch.column("start").to_pylist(), strict=True):
                 text = segment.as_py()
                 digest = text and hashlib.blake2b(text, digest_size=16).digest()
+                row_again, last = place == last, place
                 fresh.append(bool(text) and digest not in seen)
+                old.append(not fresh[-1] and not row_again)
                 if fresh[-1]:
                     seen.add(digest)
                     file.write(text.replace(b"\0", b"\xff") + b"\0")
             fresh, spans = pa.array(fresh, pa.bool_()), batch.select(["id", "start", "strings"])
             kept.append(spans.filter(fresh))
-            old = spans.filter(pa.compute.invert(fresh))
+            old = spans.filter(pa.array(old, pa.bool_()))
             yield pa.RecordBatch.from_arrays([old["id"], old["start"], pa.compute.add(pa.compute.add(old["start"], old["strings"]), length - 1)], ["id", "start", "end"])
         if not seen:
             return
@@ -233,8 +241,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Returns ``id_col, text, n_bytes, n_removed, n_spans, kept_sha256``.  The
     digest is of exactly the bytes that stay; text drops characters that were cut
-    in two.  Null texts are empty; ids must be unique integers or strings; rows
-    without one are left out.
+    in two.  Null texts are empty.  Ids are integers or strings; rows without one
+    are left out, and rows repeated with the same id and text aren't repeats.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     kind = texts.schema["id"].dataType.simpleString()
