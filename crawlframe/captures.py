@@ -9,6 +9,8 @@ and no cap; options that are not understood are errors.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +20,13 @@ from crawlframe.plans import inputs
 from crawlframe.sources.cdx import WB_COLUMNS
 from crawlframe.sources.cdx_json import CC_COLUMNS
 
-_COLLAPSES = {"digest", "urlkey", "year", "month"}
+_COLLAPSES = re.compile(r"digest|urlkey|year|month|timestamp:([1-9]|1[0-4])")
 
 
 def _check_collapses(collapse) -> list[str]:
     cols = [collapse] if isinstance(collapse, str) else list(collapse or [])
     for c in cols:
-        name = c.split(":", 1)[0]
-        if name not in _COLLAPSES and name != "timestamp":
+        if not _COLLAPSES.fullmatch(c):
             raise ValueError(f"unknown collapse {c!r}")
     if "month" in cols and "year" not in cols:
         raise ValueError("collapse by month requires collapse by year")
@@ -76,9 +77,11 @@ def wayback_captures(
             wb = selection.keep_first(wb, [F.substring(F.date_format("timestamp", "yyyyMMddHHmmss"), 1, int(c[10:]))])
         elif c == "year":
             wb = selection.distinct_on_period(wb, "month" if "month" in cols else "year")
-    if max_results is not None or offset:
-        n = max_results if max_results is not None else 1 << 62
-        wb = selection.latest_captures(wb, n + offset) if latest else selection.page_captures(wb, n, offset)
+    if max_results is None and offset:
+        newest = [F.col("timestamp").desc()] if latest else []
+        wb = wb.orderBy(*newest, *selection.INDEX_ORDER).offset(offset)
+    elif max_results is not None:
+        wb = selection.latest_captures(wb, max_results + offset) if latest else selection.page_captures(wb, max_results, offset)
         if latest and offset:
             wb = wb.where(F.col("rank") > offset)
         wb = wb.drop("rank")

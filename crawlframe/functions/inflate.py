@@ -4,6 +4,9 @@
 column batches to Python, ``zlib`` inflates each value, and the result goes
 back as a struct column.  Everything around it (finding records, splitting
 headers, filtering) stays in JVM expressions.
+
+The functions are marked as nondeterministic, though they aren't: Spark then
+never runs them again to evaluate a filter on their result.
 """
 
 from __future__ import annotations
@@ -23,9 +26,11 @@ from crawlframe.functions.util import as_col
 # pandas and pyarrow, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Upper bound on the inflated size of one value.  A record that would inflate
-# beyond it is reported as not inflatable instead of exhausting the worker.
-MAX_INFLATED_BYTES = 1 << 30
+# Largest binary value that a Spark row can hold.
+MAX_VALUE_BYTES = (1 << 31) - 16
+
+# Stands for the compressed size of a value that inflates to more than that.
+TOO_LARGE = -1
 
 GZIP_MAGIC = b"\x1f\x8b"
 ZLIB_MAGICS = (b"\x78\x01", b"\x78\x9c", b"\x78\xda")
@@ -47,17 +52,18 @@ def inflate_member(data: bytes | None, wbits: int):
     """Inflate the first member of ``data``.
 
     Returns ``(inflated, consumed)`` when the member is complete, where
-    ``consumed`` is its compressed size, else ``None``.
+    ``consumed`` is its compressed size, else ``None``.  A value too large for
+    a row gives ``(None, TOO_LARGE)``.
     """
     if data is None:
         return None
     d = zlib.decompressobj(wbits=wbits)
     try:
-        out = d.decompress(data, MAX_INFLATED_BYTES)
+        out = d.decompress(data, MAX_VALUE_BYTES)
     except zlib.error:
         return None
-    if not d.eof or d.unconsumed_tail:
-        return None
+    if not d.eof:
+        return (None, TOO_LARGE) if d.unconsumed_tail else None
     return out, len(data) - len(d.unused_data)
 
 
@@ -77,7 +83,7 @@ def _inflate_batch(values: pd.Series, mode: str) -> pd.DataFrame:
             consumed.append(None)
         else:
             data.append(res[0])
-            ok.append(True)
+            ok.append(res[0] is not None)
             consumed.append(res[1])
     return pd.DataFrame({"data": data, "ok": ok, "consumed": consumed})
 
@@ -132,19 +138,13 @@ def inflate_first_member(data, fmt: str = "gzip") -> Column:
     anything else, and for truncated or corrupt data.
     """
     udf = _gzip_member_udf if fmt == "gzip" else _auto_member_udf
-    return udf(as_col(data))
+    return udf.asNondeterministic()(as_col(data))
 
 
 def inflate_record(data) -> Column:
     """Struct ``data, ok, consumed, a, sep, b`` of a stored WARC record: the
     inflated first gzip member and the positions of its two blank lines
     (see :func:`blank_lines`)."""
-    return _record_udf(as_col(data))
+    return _record_udf.asNondeterministic()(as_col(data))
 
 
-def decoded_body(data) -> Column:
-    """The inflated first member when the value is complete gzip or zlib
-    data, else the value unchanged."""
-    c = as_col(data)
-    inflated = inflate_first_member(c, "auto")
-    return F.when(inflated["ok"], inflated["data"]).otherwise(c)

@@ -1,8 +1,8 @@
 """Index time stamps.
 
 Index lines carry capture times as 14-digit ``yyyyMMddHHmmss`` text in UTC.
-A stamp of another length, with non-digits, or naming an impossible date
-(``20240230...``, month 13) becomes the Unix epoch, the sentinel that the
+A stamp of another length, with non-digits, or naming an impossible time
+(``20240230...``, month 13, second 60, year 0) becomes the Unix epoch, the sentinel that the
 archive tools use for "unknown time".
 """
 
@@ -35,7 +35,7 @@ def parse_stamp(stamp) -> Column:
         _digits(s, 1, 4), _digits(s, 5, 2), _digits(s, 7, 2),
         _digits(s, 9, 2), _digits(s, 11, 2), _digits(s, 13, 2), F.lit("UTC"),
     )
-    return F.coalesce(F.when(s.rlike(r"^[0-9]{14}$"), made), epoch())
+    return F.coalesce(F.when(s.rlike(r"^(?!0000)[0-9]{12}[0-5][0-9]$"), made), epoch())
 
 
 def stamp_year(stamp) -> Column:

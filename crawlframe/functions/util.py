@@ -16,6 +16,7 @@ def like_escape(text: str) -> str:
     return text.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
 
 
-def regex_quote(text: str) -> str:
-    """Quote a literal for a Java regular expression."""
-    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+def computed_once(value) -> Column:
+    """The value, computed in a step of its own: filters on columns derived from
+    it move down to that step but not into it, so nothing computes it twice."""
+    return F.explode(F.array(value))

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.functions.inflate import TOO_LARGE
 from crawlframe.functions.stamps import format_stamp
 from crawlframe.operators.records import decode_bodies, inflate_records, split_records
 
@@ -70,7 +71,9 @@ def fetch_snapshots(captures: DataFrame, snapshots: DataFrame, reduce_store: boo
     bodies = relevant.select(F.col("snapshot_id").alias("_snapshot_id"), F.col("body").alias("_stored"))
     if reduce_store:
         bodies = bodies.join(latest.select("_snapshot_id").distinct(), "_snapshot_id")
-    joined = staged.join(latest, "_request_path", "left").join(bodies, "_snapshot_id", "left")
+    # Bodies meet their paths first: most captures have no stored response and
+    # would all share the missing id.
+    joined = staged.join(latest.join(bodies, "_snapshot_id"), "_request_path", "left")
     missing = (F.coalesce(F.col("url"), F.lit("")) == "") | (F.coalesce(F.col("stamp"), F.lit("")) == "")
     error = (
         F.when(missing, F.lit(MISSING_POINTER))
@@ -123,6 +126,7 @@ def fetch_warc_records(
         .when(F.col("length") <= 0, F.lit("Missing WARC record length"))
         .when(F.col("_w_found").isNull(), F.concat(
             F.lit("No stored record at "), F.col("filename"), F.lit(":"), F.col("offset").cast("string")))
+        .when(F.col("member_size") == TOO_LARGE, F.lit("Record is larger than 2 GB once inflated"))
         .when(F.col("_w_record").isNull(), F.lit("Record is not one complete gzip member"))
     )
     staged = staged.withColumn("error", error).withColumn(
@@ -204,6 +208,7 @@ def fetch_remote_records(
         F.when(F.col("filename") == "", F.lit("Missing WARC filename"))
         .when(F.col("length") <= 0, F.lit("Missing WARC record length"))
         .when(F.col("_w_err").isNotNull(), F.col("_w_err"))
+        .when(F.col("member_size") == TOO_LARGE, F.lit("Record is larger than 2 GB once inflated"))
         .when(F.col("_w_record").isNull(), F.lit("Record is not one complete gzip member"))
     )
     inflated = inflated.withColumn("error", error).withColumn(

@@ -13,35 +13,41 @@ from pyspark.sql import functions as F
 
 from crawlframe.session import cut_lineage
 
-MAX_ROUNDS = 200
+def components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``node, component`` for every node of the edges (a, b); the component is its least node.
+
+    Each round hangs the neighbours of every node on the least of them, first
+    the larger ones, then the smaller ones.  The number of rounds grows with the
+    logarithm of the number of nodes, not with the length of chains.  Minima are
+    combined before the shuffle, so a node with very many edges is no burden.
+    """
+    links = cut_lineage(edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    state = None
+    while True:
+        both = links.unionAll(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        links = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").distinct()
+        least = links.groupBy("u").agg(F.min("v").alias("m"))
+        links = cut_lineage(
+            links.join(least, "u").select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v")))).alias("e"))
+            .select("e.u", "e.v").where("u != v").distinct()
+        )
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v") % 1000003)).first()
+        if now == state:
+            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionAll(links.select("v", "v").distinct())
+        state = now
 
 
-def connected_components(edges: DataFrame, left: str, right: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Components of a bipartite graph given as ``(left, right)`` edges.
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Components of a bipartite graph given as text columns ``(left, right)``.
 
     Returns ``left, component`` where ``component`` is the least ``left``
-    value of the component.  Labels flow left -> right -> left by ``min``
-    aggregates (combined map-side, so a right node shared by very many left
-    nodes is pre-reduced in every task) until no label changes.  No pair of
-    nodes sharing a neighbour is ever materialised.
+    value of the component.
     """
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
-    e = cut_lineage(e)
-    labels = cut_lineage(e.select("l").distinct().withColumn("label", F.col("l")))
-    for _ in range(max_rounds):
-        right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("rlabel"))
-        proposed = e.join(right_labels, "r").groupBy("l").agg(F.min("rlabel").alias("proposed"))
-        new = labels.join(proposed, "l", "left").select(
-            "l", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label")
-        )
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "l").where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("l").alias(left), F.col("label").alias("component"))
+    side = lambda mark, c: F.concat(F.lit(mark), F.col(c))
+    found = components(edges.select(side("1", left).alias("l"), side("2", right).alias("r")), "l", "r")
+    name = lambda c: F.substring(c, 2, 1 << 30)
+    return found.where(F.col("node").startswith("1")).select(name("node").alias(left), name("component").alias("component"))
 
 
 def follow_chains(

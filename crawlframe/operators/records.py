@@ -49,14 +49,15 @@ def decode_bodies(df: DataFrame, col: str = "body", out_col: str | None = None)
 
 def inflate_records(df: DataFrame, col: str = "content", out_col: str = "record") -> DataFrame:
     """Add ``out_col`` (the inflated first gzip member of ``col``, NULL when
-    it is not one complete member), ``member_size`` (its compressed size) and
+    it is not one complete member), ``member_size`` (its compressed size; -1 if
+    the record is too large for a row) and
     the blank-line positions ``_r_a``, ``_r_sep``, ``_r_b`` used by
     :func:`split_records`."""
     staged = df.withColumn("_inflated", inflate_record(F.col(col)))
     ok = F.col("_inflated.ok")
     return (
         staged.withColumn(out_col, F.when(ok, F.col("_inflated.data")))
-        .withColumn("member_size", F.when(ok, F.col("_inflated.consumed")))
+        .withColumn("member_size", F.col("_inflated.consumed"))
         .withColumn("_r_a", F.col("_inflated.a"))
         .withColumn("_r_sep", F.col("_inflated.sep"))
         .withColumn("_r_b", F.col("_inflated.b"))

@@ -69,8 +69,8 @@ def page_history(
     after: str = "2018-01-01 00:00:00",
     years: int = 10,
 ) -> DataFrame:
-    """For each year, the first successful HTML capture under a domain, with
-    its page title.
+    """For each year, the first successful HTML capture of a site's own pages
+    (subdomains are other sites), with its page title.
 
     Scope, status, type and time filters run on the index; one capture per
     year is kept (first by ``(timestamp, url, line_id)``) and the limit is
@@ -78,9 +78,7 @@ def page_history(
     """
     site = scope.domain_key(domain)
     wb = inputs.wb(spark, root, extra=["stamp"])
-    chosen = wb.where(
-        url_key("url").startswith(site + ")") | url_key("url").startswith(site + ",")
-    ).where((F.col("statuscode") == 200) & (F.col("mimetype") == "text/html"))
+    chosen = wb.where(url_key("url").startswith(site + ")")).where((F.col("statuscode") == 200) & (F.col("mimetype") == "text/html"))
     chosen = chosen.where(F.col("timestamp") > F.to_timestamp(F.lit(after)))
     per_year = selection.keep_first(chosen, ["year"], ["timestamp", "url", "line_id"])
     # At most ``years`` rows: stored once, so the selection is not recomputed
@@ -89,7 +87,7 @@ def page_history(
     fetched = fetch.fetch_snapshots(limited, inputs.replay_store(spark, root))
     text = F.make_valid_utf8(F.col("body").cast("string"))
     title = F.when(F.col("error").isNull(), html_title(text, ignore_case=False))
-    return fetched.select("year", "line_id", "url", "timestamp", title.alias("title"), "error")
+    return fetched.select("year", "line_id", "url", "timestamp", title.alias("title"), "error").orderBy("year")
 
 
 def _ok_records(spark: SparkSession, root: str, keep_status: bool = False) -> DataFrame:

@@ -32,7 +32,7 @@ def parse_iso_prefix(raw) -> Column:
     made = F.try_make_timestamp(
         part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2), F.lit("UTC")
     )
-    return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"), made)
+    return F.when(s.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]$"), made)
 
 
 def parse_catalog(raw: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.stamps import parse_stamp, stamp_month, stamp_year
 from crawlframe.functions.text import integer_or_zero, repair_utf8
+from crawlframe.functions.util import computed_once
 
 WB_COLUMNS = [
     "line_id", "url", "timestamp", "urlkey", "mimetype", "statuscode",
@@ -38,8 +39,9 @@ def trim_white_space(text) -> Column:
 
 
 def cdx_tokens(line) -> Column:
-    """The white-space separated tokens of a line (empty for a blank line)."""
-    trimmed = trim_white_space(line)
+    """The white-space separated tokens of a line (empty for a blank line).
+    Invalid UTF-8 is repaired first, as splitting would hide it."""
+    trimmed = trim_white_space(repair_utf8(line))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, "[" + WHITE_SPACE + "]+")
     )
@@ -67,14 +69,14 @@ def parse_cdx_lines(
     keep = [c for c in (keep or []) if c != "line_id"]
     order = [f for f in CDX_FIELDS if f in (fields or CDX_FIELDS)]
     tok = cdx_tokens(line_col)
-    staged = lines.select("line_id", *keep, tok.alias("_tok"))
+    staged = lines.select("line_id", *keep, computed_once(tok).alias("_tok"))
     t = F.col("_tok")
 
     def field(name: str) -> Column:
         return F.get(t, order.index(name)) if name in order else F.lit(None).cast("string")
 
     def text(name: str) -> Column:
-        return F.coalesce(repair_utf8(field(name)), F.lit(""))
+        return F.coalesce(field(name), F.lit(""))
 
     stamp = F.coalesce(field("timestamp"), F.lit(""))
     return staged.select(
@@ -97,22 +99,15 @@ def parse_cdx_lines(
 def wb_captures(lines: DataFrame, extra: list[str] | None = None, fields: list[str] | None = None) -> DataFrame:
     """Accepted index lines as WB captures, one row per ``line_id``.
 
-    Rows sharing a ``line_id`` are redeliveries of one line, so one is kept.
-    ``dropDuplicates`` on the id lets Catalyst prune every column the caller
-    does not use before the shuffle.  ``extra`` adds parse-time columns such as
-    the raw ``stamp`` or ``fetched_at``.
+    Rows sharing a ``line_id`` are redeliveries of one line and equal in every
+    column, so whole rows are made distinct: filters on any column then run
+    before the shuffle.  ``extra`` adds parse-time columns such as the raw
+    ``stamp`` or ``fetched_at``.
     """
     extra = extra or []
     keep = [c for c in extra if c in lines.columns]
     parsed = parse_cdx_lines(lines, keep=keep, fields=fields)
-    # Accept after the dedup: a filter there cannot be pushed into the parse
-    # projection, so each line is tokenised once instead of once per use.
-    return (
-        parsed.select(*WB_COLUMNS, *extra, "reject_reason")
-        .dropDuplicates(["line_id"])
-        .where(F.col("reject_reason").isNull())
-        .drop("reject_reason")
-    )
+    return parsed.where(F.col("reject_reason").isNull()).select(*WB_COLUMNS, *extra).distinct()
 
 
 def cdx_rejects(lines: DataFrame) -> DataFrame:

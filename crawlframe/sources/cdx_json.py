@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from crawlframe.functions.stamps import parse_stamp
 from crawlframe.functions.text import integer_or_zero
+from crawlframe.functions.util import computed_once
 
 CC_COLUMNS = [
     "line_id", "url", "timestamp", "urlkey", "mimetype", "statuscode",
@@ -34,22 +35,24 @@ JSON_KEYS = [
     "length", "offset", "filename", "languages", "encoding", "redirect",
 ]
 
-_CORRUPT = "_corrupt_record"
-LINE_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in JSON_KEYS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+LINE_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in JSON_KEYS])
 
 
 def parse_json_object(line) -> Column:
     """Struct of the line's string values; NULL unless the trimmed line is one
-    complete JSON object."""
+    complete JSON object.
+
+    The line is read as the only element of an array, so that anything after
+    the object makes it invalid.  A ``url`` that is not a string reads as NULL."""
     from crawlframe.sources.cdx import trim_white_space
 
     trimmed = trim_white_space(line)
-    parsed = F.from_json(trimmed, LINE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    complete = trimmed.startswith("{") & trimmed.endswith("}") & parsed[_CORRUPT].isNull()
-    return F.when(complete & parsed.isNotNull(), parsed)
+    array = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), T.ArrayType(LINE_SCHEMA), {"allowSingleQuotes": "false"})
+    whole = trimmed.startswith("{") & trimmed.endswith("}")
+    text_url = trimmed.rlike(r'"url"\s*:\s*"')
+    objects = F.filter(F.when(whole, array), lambda o: o.isNotNull())
+    single = F.transform(F.array(objects), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0))))
+    return F.get(F.transform(single, lambda o: F.when(text_url, o).otherwise(o.withField("url", F.lit(None).cast("string")))), F.lit(0))
 
 
 def cc_reject_reason(obj: Column) -> Column:
@@ -67,7 +70,7 @@ def parse_cdx_json_lines(lines: DataFrame, line_col: str = "line", keep: list[st
     ``redirect`` for the reports that use them.
     """
     keep = [c for c in (keep or []) if c not in ("line_id", "crawl_id")]
-    staged = lines.select("line_id", "crawl_id", *keep, parse_json_object(line_col).alias("_j"))
+    staged = lines.select("line_id", "crawl_id", *keep, computed_once(parse_json_object(line_col)).alias("_j"))
     j = F.col("_j")
 
     def text(key: str) -> Column:
@@ -99,12 +102,7 @@ def cc_captures(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
     extra = extra or []
     keep = [c for c in extra if c in lines.columns]
     parsed = parse_cdx_json_lines(lines, keep=keep)
-    return (
-        parsed.select(*CC_COLUMNS, *extra, "reject_reason")
-        .dropDuplicates(["line_id"])
-        .where(F.col("reject_reason").isNull())
-        .drop("reject_reason")
-    )
+    return parsed.where(F.col("reject_reason").isNull()).select(*CC_COLUMNS, *extra).distinct()
 
 
 def cc_rejects(lines: DataFrame) -> DataFrame:
