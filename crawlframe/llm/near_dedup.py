@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlframe.llm.components import components
+from crawlframe.operators.graphs import components
 from crawlframe.llm.text_blocks import Block, mix, text_blocks
 from crawlframe.session import cut_lineage
 
