@@ -99,11 +99,14 @@ def _anchors(batches: Iterator[pa.RecordBatch], parts: int, length: int) -> Iter
                 docs, counts = np.unique(doc[own], return_counts=True)
                 row = [pa.array([int(part[own[0]])], pa.int32()), *(pa.array([x.astype(np.uint32).tobytes()]) for x in (anchor[own], number[own], counts))]
                 ids = block.rows.column("id").take(pa.array(docs))
-                yield pa.RecordBatch.from_arrays([*row, pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)], ["part", "anchor", "number", "counts", "ids"])
+                yield pa.RecordBatch.from_arrays(
+                    [*row, pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), block.rows.column("id")[:1]],
+                    ["part", "anchor", "number", "counts", "ids", "block"],
+                )
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Numbers of the segments whose anchor occurs more than once, for each document."""
+    """Only the segments whose anchor occurs more than once, still by block."""
     rows = [r for b in batches for r in b.to_pylist()]
     if not rows:
         return
@@ -116,17 +119,23 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     twice[order[1:][same]] = twice[order[:-1][same]] = True
     numbers, at = np.concatenate(read("number")), 0
     for r, counts in zip(rows, read("counts"), strict=True):
-        ids, found = [], []
-        for i, n in zip(r["ids"], counts.tolist(), strict=True):
-            if (own := numbers[at : at + n][twice[at : at + n]]).size:
-                ids.append(i)
-                found.append(own.tobytes())
-            at += n
-        yield pa.RecordBatch.from_arrays([pa.array(ids, type=_id_type(ids)), pa.array(found, pa.binary())], ["id", "numbers"])
+        end = at + int(counts.sum())
+        held = np.add.reduceat(twice[at:end].astype(np.uint32), (np.cumsum(counts) - counts).astype(np.int64), dtype=np.uint32)
+        row = [pa.array([r["block"]]), pa.array([r["ids"]]), *(pa.array([x.tobytes()]) for x in (held, numbers[at:end][twice[at:end]]))]
+        yield pa.RecordBatch.from_arrays(row, ["block", "ids", "counts", "numbers"])
+        at = end
 
 
-def _id_type(ids: list) -> pa.DataType:
-    return pa.string() if ids and isinstance(ids[0], str) else pa.int64()
+def _by_document(table: pa.Table) -> pa.Table:
+    """Numbers of the repeated segments of each document of a block."""
+    found: dict = {}
+    for r in table.to_pylist():
+        at = 0
+        for i, n in zip(r["ids"], np.frombuffer(r["counts"], np.uint32).tolist(), strict=True):
+            if n:
+                found.setdefault(i, []).append(r["numbers"][4 * at : 4 * (at + n)])
+            at += n
+    return pa.table({"id": pa.array(list(found), table["block"].type), "numbers": pa.array([b"".join(x) for x in found.values()], pa.binary())})
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -248,8 +257,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kind = texts.schema["id"].dataType.simpleString()
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, partitions // 3)
-    anchors = texts.mapInArrow(partial(_anchors, parts=parts, length=length), f"part int, anchor binary, number binary, counts binary, ids array<{kind}>")
-    hits = anchors.repartition(parts, "part").mapInArrow(_repeated, f"id {kind}, numbers binary").groupBy("id").agg(F.collect_list("numbers").alias("numbers"))
+    anchors = texts.mapInArrow(partial(_anchors, parts=parts, length=length), f"part int, anchor binary, number binary, counts binary, ids array<{kind}>, block {kind}")
+    twice = anchors.repartition(parts, "part").mapInArrow(_repeated, f"block {kind}, ids array<{kind}>, counts binary, numbers binary")
+    hits = twice.groupBy("block").applyInArrow(_by_document, f"id {kind}, numbers binary").groupBy("id").agg(F.collect_list("numbers").alias("numbers"))
     found = texts.join(hits, "id").select("id", "_text", "numbers").mapInArrow(
         partial(_cut_out, length=length), f"id {kind}, start long, strings long, anchor long, segment binary"
     )
