@@ -258,7 +258,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(1, partitions // 3)
     anchors = texts.mapInArrow(partial(_anchors, parts=parts, length=length), f"part int, anchor binary, number binary, counts binary, ids array<{kind}>, block {kind}")
-    twice = anchors.repartition(parts, "part").mapInArrow(_repeated, f"block {kind}, ids array<{kind}>, counts binary, numbers binary")
+    twice = anchors.repartitionById(parts, F.col("part")).mapInArrow(_repeated, f"block {kind}, ids array<{kind}>, counts binary, numbers binary")
     hits = twice.groupBy("block").applyInArrow(_by_document, f"id {kind}, numbers binary").groupBy("id").agg(F.collect_list("numbers").alias("numbers"))
     found = texts.join(hits, "id").select("id", "_text", "numbers").mapInArrow(
         partial(_cut_out, length=length), f"id {kind}, start long, strings long, anchor long, segment binary"
