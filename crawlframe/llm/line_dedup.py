@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.llm.exact_dedup import fold_case
 from crawlframe.llm.text_blocks import mix
+from crawlframe.session import cut_lineage
 
 SPACES = "\t\n\x0b\x0c\r "
 MIN_CHARS = 20
@@ -195,7 +196,7 @@ class LineIndex:
         Returns ``id_col, text, n_lines, n_dropped, kept_sha256``, one row for each
         document.  All lines with a repeated key go, except in its last holder.
         """
-        lines = self._lines(docs, id_col, text_col)
+        lines = cut_lineage(self._lines(docs, id_col, text_col))
         asked = self._shard(lines.select(*KEY).distinct()).groupBy("shard").cogroup(self.filters.groupBy("shard"))
         repeated = asked.applyInArrow(_passing, "key_a long, key_b long").join(self.repeated, KEY).select(*KEY, "last")
         drop = lines.join(repeated, KEY).where("id != last").groupBy("id").agg(F.collect_set("at").alias("drop"))
