@@ -3,11 +3,12 @@
 A document is the set of its distinct runs of five words.  Under each of
 PERMUTATIONS random orders, both the smallest and the largest element go into
 its signature, which halves the orders to evaluate.  BANDS groups of signature
-values are bucket keys.  In a bucket nobody is compared with everybody: each
-document is compared, on full sets, with the bucket's most central document,
-the one that shares most buckets with others.  Documents that don't match it
-meet again under keys made of two bands, which keep only closer relatives
-together.  Verified links are joined into groups.
+values are bucket keys.  Documents are compared on full sets.  In a bucket of at
+most SMALL_BUCKET, all are; in a larger one, each is compared with the most central
+document only, the one that shares most buckets with others.  If one doesn't match
+it, the bucket's members meet again under keys made of two bands, which keep only
+closer relatives together.  So the number of comparisons grows with the number of
+documents, not with the square of a bucket.  Verified links are joined into groups.
 
 Documents with equal sets are one node from the start, so thousands of copies
 cost as much as one.
@@ -31,6 +32,8 @@ PERMUTATIONS = 40
 BANDS = 20
 LINK_PERCENT = 85
 """With 20 bands of 4 values, two documents at this similarity miss each other with a chance below one in a million."""
+SMALL_BUCKET = 16
+"""Documents in the largest bucket in which all are compared with each other."""
 
 _random = np.random.default_rng(77)
 _ORDERS = _random.integers(1, 1 << 63, (PERMUTATIONS, 2), dtype=np.uint64) | np.uint64(1)
@@ -103,22 +106,29 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("center"), batch.column("id"), pa.array(linked, pa.bool_())], ["center", "id", "linked"])
 
 
-def _compared_with_centers(keys: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Compare the members (id) of each bucket (key) with its most central one.
+def _compared(keys: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare the members (id) of each bucket (key): all with each other in small
+    buckets, in others each with the most central one.
 
     Returns the compared pairs ``center, id, linked`` and the memberships ``id,
-    key`` of those who weren't linked.
+    key`` of large buckets in which somebody wasn't linked to the center.
     """
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     keys = cut_lineage(keys.join(shared, "key"))
+    small = keys.where(F.col("members") <= SMALL_BUCKET).groupBy("key").agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids").distinct()
+    small = small.select("ids", F.explode("ids").alias("center")).select("center", F.explode(F.filter("ids", lambda x: x > F.col("center"))).alias("id"))
     reach = keys.groupBy("id").agg(F.sum("members").alias("reach"))
-    centers = keys.join(reach, "id").groupBy("key").agg(F.max_by("id", F.struct("reach", -F.col("id"))).alias("center"))
-    members = cut_lineage(keys.join(centers, "key").where("id != center").select("id", "center", "key"))
-    pairs = members.select("id", "center").distinct()
+    large = keys.where(F.col("members") > SMALL_BUCKET)
+    centers = large.join(reach, "id").groupBy("key").agg(F.max_by("id", F.struct("reach", -F.col("id"))).alias("center"))
+    members = cut_lineage(large.join(centers, "key").where("id != center").select("id", "center", "key"))
+    pairs = members.select(F.least("id", "center").alias("center"), F.greatest("id", "center").alias("id")).unionAll(small).distinct()
     pairs = pairs.join(texts.withColumnRenamed("_text", "_right"), "id").join(texts.select(F.col("id").alias("center"), F.col("_text").alias("_left")), "center")
     kind = keys.schema["id"].dataType.simpleString()
     pairs = cut_lineage(pairs.select("center", "id", "_left", "_right").mapInArrow(_linked, f"center {kind}, id {kind}, linked boolean"))
-    return pairs, members.join(pairs.where("not linked"), ["id", "center"], "left_semi").select("id", "key")
+    apart = pairs.where("not linked").select("center", "id")
+    apart = apart.unionAll(apart.select("id", "center"))
+    contested = members.join(apart, ["center", "id"], "left_semi").select("key").distinct()
+    return pairs, members.join(contested, "key", "left_semi").select("id", "key")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -136,10 +146,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = cut_lineage(sketches)
     same = ["set_a", "set_b", "n_shingles"]
     nodes = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
-    links, unmatched = _compared_with_centers(nodes.select(F.col("node").alias("id"), F.explode("bands").alias("key")), texts)
+    links, contested = _compared(nodes.select(F.col("node").alias("id"), F.explode("bands").alias("key")), texts)
     near = F.transform(F.col("keys"), lambda x, i: F.transform(F.slice("keys", i + 2, F.lit(3)), lambda y: F.xxhash64(x, y)))
-    closer = unmatched.groupBy("id").agg(F.sort_array(F.collect_set("key")).alias("keys")).select("id", F.explode(F.flatten(near)).alias("key"))
-    more, _ = _compared_with_centers(closer, texts)
+    closer = contested.groupBy("id").agg(F.sort_array(F.collect_set("key")).alias("keys")).select("id", F.explode(F.flatten(near)).alias("key"))
+    more, _ = _compared(closer, texts)
     groups = components(links.unionAll(more).where("linked"), "center", "id")
     members = sketches.select("id", *same).distinct().join(nodes.select("node", *same), same, "left").join(groups, "node", "left")
     component = F.coalesce("component", "node", "id")
