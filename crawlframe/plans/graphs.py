@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crawlframe.functions.urls import url_key
 from crawlframe.operators.graphs import connected_components, follow_chains
 from crawlframe.plans import inputs, payloads
+from crawlframe.session import cut_lineage
 
 
 def duplicate_content_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -28,7 +29,8 @@ def duplicate_content_clusters(spark: SparkSession, root: str) -> DataFrame:
 def redirect_chain_resolution(spark: SparkSession, root: str, max_hops: int = 10) -> DataFrame:
     """Each fetched redirect followed within its crawl to the final page:
     ``resolved``, ``missing``, ``loop`` or ``too_long``."""
-    rt = payloads.redirect_targets(spark, root)
+    # Few records are redirects: stored once, so that all records are read once.
+    rt = cut_lineage(payloads.redirect_targets(spark, root))
     cc = inputs.cc(spark, root).select("line_id", "crawl_id", "url", "timestamp")
     # The capture a chain reaches for a key: the first one in its crawl.
     arrivals = cc.groupBy("crawl_id", url_key("url").alias("key")).agg(

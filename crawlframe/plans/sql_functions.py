@@ -9,7 +9,9 @@ After :func:`register_capture_functions`, SQL users can write::
     DESCRIBE FUNCTION wayback_captures;
 
 Scopes follow :mod:`crawlframe.operators.scope` (a page, ``host/%``,
-``%.host``); a NULL scope selects the whole stored table.  The cap is a
+``%.host``, wildcards); a NULL scope selects the whole stored table.  Crawls are
+named by ``crawl_id`` or ``crawl_ids``, else chosen by the time bounds, else the
+latest is searched.  The cap is a
 ``row_number()`` filter over index order, which Spark plans as a top-k, so
 the functions never sort more than the cap per task.  A ``url_key`` SQL
 function is registered as well.
@@ -19,8 +21,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlframe.functions.urls import url_key
+from crawlframe.functions.urls import comparable_url, url_key
 from crawlframe.plans import inputs
+from crawlframe.sources.catalog import bounded_broadcast
+
+LARGEST_CAP = 2**31 - 1
+"""Up to this ``max_results`` each task passes on its first rows only."""
 
 _PARTS = r"(?s)^(?:[a-z][a-z0-9+.\\-]*://)?(?:[^/?#]*@)?(?:www\\.)?([^/?#:]*)(:[0-9]*)?([^?#]*)(\\?[^#]*)?.*$"
 
@@ -36,22 +42,38 @@ def _url_key_sql(arg: str) -> str:
 
 
 def _scope_sql(fn: str) -> str:
+    """Condition for a scope text, by the same shapes as
+    :func:`crawlframe.operators.scope.scope_condition`."""
     u = f"trim({fn}.url)"
-    domain_host = f"regexp_replace(regexp_replace({u}, '^[%*]\\\\.', ''), '/[%*]$', '')"
-    site = f"split_part(url_key({domain_host}), ')', 1)"
-    prefix_src = f"regexp_replace({u}, '[%*]$', '')"
-    prefix_key = (
-        f"CASE WHEN instr({prefix_src}, '/') > 0 THEN url_key({prefix_src}) "
-        f"ELSE concat(split_part(url_key({prefix_src}), ')', 1), ')') END"
-    )
+    domain = f"regexp_replace(substr({u}, 3), '/[%*]$', '')"
+    site = f"split_part(url_key({domain}), ')', 1)"
+    page = f"left({u}, length({u}) - 1)"
+    like = f"replace(replace({u}, '\\\\', '\\\\\\\\'), '*', '%')"
     return (
         f"({fn}.url IS NULL OR CASE "
-        f"WHEN {u} LIKE '\\%.%' OR {u} LIKE '*.%' THEN c._site = {site} OR startswith(c._site, concat({site}, ',')) "
-        f"WHEN {u} LIKE '%\\%' OR {u} LIKE '%*' THEN startswith(c._key, {prefix_key}) "
+        f"WHEN {u} RLIKE '^[%*][.]' AND NOT {domain} RLIKE '[%*/]' THEN c._site = {site} OR startswith(c._site, concat({site}, ',')) "
+        f"WHEN {u} RLIKE '/[%*]$' AND NOT {page} RLIKE '[%*]' THEN startswith(c._key, url_key({page})) "
+        f"WHEN {u} RLIKE '[%*]' THEN c._plain LIKE {like} "
         f"ELSE c._key = url_key({u}) END)"
     )
 
 
+def _crawls_sql(fn: str) -> str:
+    """Condition for the crawls searched: the named ones, else those whose windows
+    overlap the time bounds, else the latest."""
+    overlap = (
+        "{0}.to_ts IS NOT NULL AND ({1}.from_ts IS NULL OR {0}.to_ts >= {1}.from_ts) "
+        "AND ({1}.to_ts IS NULL OR {0}.from_ts <= {1}.to_ts)"
+    )
+    return (
+        f"CASE WHEN {fn}.crawl_ids IS NOT NULL THEN array_contains({fn}.crawl_ids, c.crawl_id) "
+        f"WHEN {fn}.crawl_id IS NOT NULL THEN c.crawl_id = {fn}.crawl_id "
+        f"WHEN {fn}.from_ts IS NULL AND {fn}.to_ts IS NULL THEN c._windows IS NOT NULL "
+        f"ELSE {overlap.format('c._window', fn)} "
+        f"OR NOT exists(c._windows, w -> {overlap.format('w', fn)}) END"
+    )
+
+
 WB_RETURNS = (
     "line_id BIGINT, url STRING, timestamp TIMESTAMP, urlkey STRING, mimetype STRING, statuscode INT, "
     "digest STRING, length BIGINT, year INT, month INT"
@@ -67,11 +89,15 @@ def register_capture_functions(spark: SparkSession, root: str) -> None:
     the capture tables of ``root`` (temporary, for this session)."""
     from pyspark.sql import functions as F
 
-    wb = inputs.wb(spark, root).withColumn("_key", url_key("url"))
-    wb.withColumn("_site", F.substring_index("_key", ")", 1)).createOrReplaceTempView("crawlframe_wb_captures")
-    cc = inputs.cc(spark, root).withColumn("_key", url_key("url"))
-    cc.withColumn("_site", F.substring_index("_key", ")", 1)).createOrReplaceTempView("crawlframe_cc_captures")
-    inputs.catalog(spark, root).createOrReplaceTempView("crawlframe_catalog")
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(LARGEST_CAP))
+    keyed = lambda df: df.withColumns({"_key": url_key("url"), "_plain": comparable_url("url")}).withColumn("_site", F.substring_index("_key", ")", 1))
+    keyed(inputs.wb(spark, root)).createOrReplaceTempView("crawlframe_wb_captures")
+    catalog = inputs.catalog(spark, root)
+    # The latest crawl also carries all windows, to stand in where none overlaps.
+    latest = catalog.agg(F.min_by("id", "position").alias("crawl_id"), F.collect_list(F.struct("from_ts", "to_ts")).alias("_windows"))
+    windows = catalog.groupBy(F.col("id").alias("crawl_id")).agg(F.struct(F.min("from_ts").alias("from_ts"), F.max("to_ts").alias("to_ts")).alias("_window"))
+    crawls = windows.join(latest, "crawl_id", "left")
+    keyed(inputs.cc(spark, root)).join(bounded_broadcast(crawls), "crawl_id", "left").createOrReplaceTempView("crawlframe_cc_captures")
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION url_key(u STRING) RETURNS STRING RETURN {_url_key_sql('u')}")
     wb_cols = ", ".join(f"c.{c.split()[0]}" for c in WB_RETURNS.split(", "))
     spark.sql(
@@ -93,14 +119,14 @@ def register_capture_functions(spark: SparkSession, root: str) -> None:
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION crawl_captures(
               url STRING DEFAULT NULL, crawl_id STRING DEFAULT NULL, from_ts TIMESTAMP DEFAULT NULL,
-              to_ts TIMESTAMP DEFAULT NULL, statuscode INT DEFAULT NULL, max_results BIGINT DEFAULT NULL)
+              to_ts TIMESTAMP DEFAULT NULL, statuscode INT DEFAULT NULL, max_results BIGINT DEFAULT NULL,
+              crawl_ids ARRAY<STRING> DEFAULT NULL)
             RETURNS TABLE ({CC_RETURNS})
             RETURN SELECT {", ".join(c.split()[0] for c in CC_RETURNS.split(", "))} FROM (
               SELECT {cc_cols}, row_number() OVER (ORDER BY c.urlkey, c.timestamp, c.url, c.line_id) AS _rn
               FROM crawlframe_cc_captures c
               WHERE {_scope_sql("crawl_captures")}
-                AND c.crawl_id = coalesce(crawl_captures.crawl_id,
-                      (SELECT first(id) FROM (SELECT id FROM crawlframe_catalog ORDER BY position LIMIT 1)))
+                AND {_crawls_sql("crawl_captures")}
                 AND (crawl_captures.from_ts IS NULL OR c.timestamp >= crawl_captures.from_ts)
                 AND (crawl_captures.to_ts IS NULL OR c.timestamp <= crawl_captures.to_ts)
                 AND (crawl_captures.statuscode IS NULL OR c.statuscode = crawl_captures.statuscode))
