@@ -6,6 +6,9 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 
+import pandas as pd
+
+from crawlframe.sources import remote
 from crawlframe.operators.fetch import fetch_remote_records, fetch_remote_snapshots
 from crawlframe.sources.remote import RetryPolicy
 
@@ -80,3 +83,19 @@ def test_one_request_per_returned_row(spark):
     # A metadata query is planned without the fetch step at all.
     chosen.select("line_id", "url").collect()
     assert calls.value == 7
+
+
+def test_index_answers_come_line_by_line_with_their_request(spark):
+    """The answers are made up for the test."""
+
+    def get(url, timeout):
+        return 200, f"first {url}\nsecond {url}\n".encode() if url != "empty" else b""
+
+    asked = [(k, f"page-{k}") for k in range(40)] + [(40, "empty")]
+    lines = remote.fetch_index(spark.createDataFrame(asked, "lookup_id long, request string").coalesce(1), get=get).collect()
+    assert sorted(map(tuple, lines)) == sorted((k, f"page-{k}", n, f"{w} page-{k}") for k in range(40) for n, w in ((1, "first"), (2, "second")))
+
+
+def test_answers_are_passed_on_before_the_whole_batch_is_fetched():
+    parts = list(remote._few_at_a_time([pd.DataFrame({"a": range(40)}), pd.DataFrame({"a": []})]))
+    assert [len(p) for p in parts] == [16, 16, 8] and [x for p in parts for x in p["a"]] == list(range(40))
