@@ -5,10 +5,14 @@ PERMUTATIONS random orders, both the smallest and the largest element go into
 its signature, which halves the orders to evaluate.  BANDS groups of signature
 values are bucket keys.  Documents are compared on full sets.  In a bucket of at
 most SMALL_BUCKET, all are; in a larger one, each is compared with the most central
-document only, the one that shares most buckets with others.  If one doesn't match
-it, the bucket's members meet again under keys made of two bands, which keep only
-closer relatives together.  So the number of comparisons grows with the number of
-documents, not with the square of a bucket.  Verified links are joined into groups.
+document, the one that shares most buckets with others.  That links most members.
+
+For those that it doesn't link, all partners in the bucket are found by a
+set-similarity join.  Two members are close only if they differ from the center in
+much the same elements.  So each is looked up by the rarest of its differences from
+the center, as many as are needed for close members to have one in common.  What a
+large family of similar texts shares is no difference, so its members don't all
+meet.  Verified links are joined into groups.
 
 Documents with equal sets are one node from the start, so thousands of copies
 cost as much as one.
@@ -34,6 +38,8 @@ LINK_PERCENT = 85
 """With 20 bands of 4 values, two documents at this similarity miss each other with a chance below one in a million."""
 SMALL_BUCKET = 16
 """Documents in the largest bucket in which all are compared with each other."""
+SAMPLE = 16
+"""Texts around a center that tell which elements are usual there; they only set the order in which differences are looked up."""
 
 _random = np.random.default_rng(77)
 _ORDERS = _random.integers(1, 1 << 63, (PERMUTATIONS, 2), dtype=np.uint64) | np.uint64(1)
@@ -90,28 +96,88 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _set_list(texts: pa.Array) -> list[np.ndarray]:
+    """Shingle set of each text."""
+    sets = []
+    for block in text_blocks(iter([pa.RecordBatch.from_arrays([texts], ["_text"])]), "_text"):
+        values, bounds = shingle_sets(block)
+        sets += np.split(values, bounds[1:-1])
+    return sets
+
+
+def _close(shared: int, a: int, b: int) -> bool:
+    """Whether sets of a and b elements, of which some are shared, are linked."""
+    return 100 * shared >= LINK_PERCENT * (a + b - shared)
+
+
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the texts of each pair on their full sets."""
     for batch in batches:
-        texts = pa.concat_arrays([batch.column("_left"), batch.column("_right")])
-        ids = pa.array(np.tile(np.arange(len(batch)), 2))
-        sets = []
-        for block in text_blocks(iter([pa.RecordBatch.from_arrays([texts, ids], ["_text", "row"])]), "_text"):
-            values, bounds = shingle_sets(block)
-            sets += np.split(values, bounds[1:-1])
-        linked = []
-        for a, b in zip(sets[: len(batch)], sets[len(batch) :], strict=True):
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            linked.append(100 * shared >= LINK_PERCENT * (len(a) + len(b) - shared))
+        pairs = zip(_set_list(batch.column("_left")), _set_list(batch.column("_right")), strict=True)
+        linked = [_close(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)) for a, b in pairs]
         yield pa.RecordBatch.from_arrays([batch.column("center"), batch.column("id"), pa.array(linked, pa.bool_())], ["center", "id", "linked"])
 
 
+def _usual(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Elements that several of the sampled texts around a center have, in order, and how many have them."""
+    for batch in batches:
+        for k in range(len(batch)):
+            elements, n = np.unique(np.concatenate(_set_list(batch.column("_texts")[k].values)), return_counts=True)
+            lists = [pa.array([x[n > 1].astype(np.int64, copy=False).tolist()], pa.list_(pa.int64())) for x in (elements.view(np.int64), n)]
+            yield pa.RecordBatch.from_arrays([batch.column("center").slice(k, 1), *lists], ["center", "usual", "usual_n"])
+
+
+def lookup_lengths(size: int, center_size: int, differences: int, apart: bool) -> tuple[int, int]:
+    """How many of its differences from the center a set is found by, and how many it looks for.
+
+    Sets of a and b elements are linked if they differ in at most (a + b) * (100 - p) /
+    (100 + p) elements, p being LINK_PERCENT.  If they differ from the center in d and e
+    elements, they share half of what d + e exceeds that by.  Of any order of the elements,
+    the first d + 1 - shared and the first e + 1 - shared then have one in common.  One of
+    the two isn't linked to the center, which bounds its differences from below; if
+    neither is, the one with more differences looks for the other.
+    """
+    p, q = LINK_PERCENT, 100 - LINK_PERCENT
+    found_by = differences - (differences * (100 + p) + q * (center_size - size)) // (2 * (100 + p))
+    if apart:
+        found_by = min(found_by, q * size // (2 * p) + 1)
+    return min(max(found_by, 0), differences), min(q * size // p + 1, differences) if apart else 0
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rarest differences of each text from its center."""
+    for batch in batches:
+        usual = [batch.column(c).to_pylist() for c in ("usual", "usual_n")]
+        rows = []
+        for center, own, elements, n in zip(_set_list(batch.column("_left")), _set_list(batch.column("_right")), *usual, strict=True):
+            added, missing = np.setdiff1d(own, center, assume_unique=True), np.setdiff1d(center, own, assume_unique=True)
+            values = np.concatenate([added, missing])
+            is_missing = np.arange(len(values)) >= len(added)
+            elements, n = np.array([*elements, 0], np.int64).view(np.uint64), np.array([*n, 0])
+            at = np.searchsorted(elements[:-1], values)
+            having = np.where(elements[at] == values, n[at], 0)
+            order = np.lexsort((values, is_missing, np.where(is_missing, n.max() - having, having)))
+            apart = not _close(len(own) - len(added), len(own), len(center))
+            found_by, looks_for = lookup_lengths(len(own), len(center), len(values), apart)
+            rows.append((len(own), len(values), apart, found_by, values[order[: max(found_by, looks_for)]].view(np.int64)))
+        size, differences, apart, found_by, rare = zip(*rows, strict=True) if rows else [()] * 5
+        columns = [pa.array(size, pa.int64()), pa.array(differences, pa.int64()), pa.array(apart, pa.bool_()), pa.array(found_by, pa.int32()), pa.array(rare, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([batch.column("center"), batch.column("id"), *columns], ["center", "id", "size", "differences", "apart", "found_by", "rare"])
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``center, id, linked`` for pairs of ids."""
+    kind = pairs.schema["id"].dataType.simpleString()
+    pairs = pairs.join(texts.withColumnRenamed("_text", "_right"), "id").join(texts.select(F.col("id").alias("center"), F.col("_text").alias("_left")), "center")
+    return cut_lineage(pairs.select("center", "id", "_left", "_right").mapInArrow(_linked, f"center {kind}, id {kind}, linked boolean"))
+
+
 def _compared(keys: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Compare the members (id) of each bucket (key): all with each other in small
     buckets, in others each with the most central one.
 
-    Returns the compared pairs ``center, id, linked`` and the memberships ``id,
-    key`` of large buckets in which somebody wasn't linked to the center.
+    Returns the compared pairs ``center, id, linked`` and the members ``center, id``
+    of large buckets in which somebody wasn't linked to the center.
     """
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     keys = cut_lineage(keys.join(shared, "key"))
@@ -121,14 +187,30 @@ def _compared(keys: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     large = keys.where(F.col("members") > SMALL_BUCKET)
     centers = large.join(reach, "id").groupBy("key").agg(F.max_by("id", F.struct("reach", -F.col("id"))).alias("center"))
     members = cut_lineage(large.join(centers, "key").where("id != center").select("id", "center", "key"))
-    pairs = members.select(F.least("id", "center").alias("center"), F.greatest("id", "center").alias("id")).unionAll(small).distinct()
-    pairs = pairs.join(texts.withColumnRenamed("_text", "_right"), "id").join(texts.select(F.col("id").alias("center"), F.col("_text").alias("_left")), "center")
-    kind = keys.schema["id"].dataType.simpleString()
-    pairs = cut_lineage(pairs.select("center", "id", "_left", "_right").mapInArrow(_linked, f"center {kind}, id {kind}, linked boolean"))
+    pairs = _verified(members.select(F.least("id", "center").alias("center"), F.greatest("id", "center").alias("id")).unionAll(small).distinct(), texts)
     apart = pairs.where("not linked").select("center", "id")
     apart = apart.unionAll(apart.select("id", "center"))
     contested = members.join(apart, ["center", "id"], "left_semi").select("key").distinct()
-    return pairs, members.join(contested, "key", "left_semi").select("id", "key")
+    return pairs, members.join(contested, "key", "left_semi").select("center", "id").distinct()
+
+
+def _joined(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare the members (id) around each center that can be linked although one of them isn't linked to the center."""
+    members = cut_lineage(members)
+    kind = members.schema["id"].dataType.simpleString()
+    every = members.groupBy("center").agg(F.ceil(F.count(F.lit(1)) / SAMPLE).alias("every"))
+    sample = members.join(every, "center").where(F.pmod(F.xxhash64("center", "id"), "every") == 0).join(texts, "id")
+    usual = sample.groupBy("center").agg(F.collect_list("_text").alias("_texts")).mapInArrow(_usual, f"center {kind}, usual array<long>, usual_n array<long>")
+    none = F.array().cast("array<long>")
+    centers = every.select("center").join(texts.select(F.col("id").alias("center"), F.col("_text").alias("_left")), "center").join(usual, "center", "left")
+    centers = cut_lineage(centers.select("center", "_left", F.coalesce("usual", none).alias("usual"), F.coalesce("usual_n", none).alias("usual_n")))
+    rows = members.join(texts.withColumnRenamed("_text", "_right"), "id").join(centers, "center").select("center", "id", "_left", "_right", "usual", "usual_n")
+    rows = cut_lineage(rows.mapInArrow(_differences, f"center {kind}, id {kind}, size long, differences long, apart boolean, found_by int, rare array<long>"))
+    found = rows.select("center", "id", "size", "differences", "apart", F.explode(F.slice("rare", F.lit(1), F.col("found_by"))).alias("element"))
+    looking = rows.where("apart").select("center", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("differences").alias("more"), F.explode("rare").alias("element"))
+    pairs = found.join(looking, ["center", "element"]).where(F.expr("not apart or struct(differences, id) < struct(more, other)"))
+    pairs = pairs.where(100 * F.least("size", "other_size") >= LINK_PERCENT * F.greatest("size", "other_size"))
+    return _verified(pairs.select(F.least("id", "other").alias("center"), F.greatest("id", "other").alias("id")).distinct(), texts)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -147,9 +229,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same = ["set_a", "set_b", "n_shingles"]
     nodes = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
     links, contested = _compared(nodes.select(F.col("node").alias("id"), F.explode("bands").alias("key")), texts)
-    near = F.transform(F.col("keys"), lambda x, i: F.transform(F.slice("keys", i + 2, F.lit(3)), lambda y: F.xxhash64(x, y)))
-    closer = contested.groupBy("id").agg(F.sort_array(F.collect_set("key")).alias("keys")).select("id", F.explode(F.flatten(near)).alias("key"))
-    more, _ = _compared(closer, texts)
+    more = _joined(contested, texts)
     groups = components(links.unionAll(more).where("linked"), "center", "id")
     members = sketches.select("id", *same).distinct().join(nodes.select("node", *same), same, "left").join(groups, "node", "left")
     component = F.coalesce("component", "node", "id")
