@@ -29,7 +29,9 @@ from crawlframe.session import cut_lineage
 TRIPLES = 1 << 13
 """Classes that letter triples are hashed to."""
 LEAST_SHARE = 0.001
-"""Share of the declared rows that a language needs to be considered."""
+"""Share of the declared rows from which a language is considered even if it has few rows."""
+LEAST_ROWS = 20
+"""Declared rows from which a language is considered, however small its share is."""
 ENOUGH = 100
 """Letter triples count in full up to here; longer texts are weighed as if they had so many, since neighbouring letters aren't independent."""
 DECLARED_RIGHT = 0.9
@@ -55,18 +57,23 @@ def letter_triples(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return (code ^ (code >> np.uint32(15))) & np.uint32(TRIPLES - 1), doc[middle]
 
 
-def _count(batches: Iterator[pa.RecordBatch], languages: list[str]) -> Iterator[pa.RecordBatch]:
+def _numbers(block: Block, numbers: dict[str, int]) -> np.ndarray:
+    """Number of each row's declared language; -1 if it isn't considered."""
+    return np.array([numbers.get(x, -1) for x in block.rows.column("_declared").to_pylist()], np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch], numbers: dict[str, int]) -> Iterator[pa.RecordBatch]:
     """Letter triples of each declared language in one task."""
-    total = np.zeros(len(languages) * TRIPLES, np.int64)
+    total = np.zeros(len(numbers) * TRIPLES, np.int64)
     for block in text_blocks(batches, "_text"):
         code, doc = letter_triples(block)
-        language = np.array([languages.index(x) if x in languages else -1 for x in block.rows.column("_declared").to_pylist()], np.int64)[doc]
+        language = _numbers(block, numbers)[doc]
         total += np.bincount(language[language >= 0] * TRIPLES + code[language >= 0], minlength=len(total))
     at = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
 
 
-def _weigh(batches: Iterator[pa.RecordBatch], logs: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _weigh(batches: Iterator[pa.RecordBatch], numbers: dict[str, int], logs: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Log-likelihood of each text in each language, and without language."""
     for block in text_blocks(batches, "_text"):
         code, doc = letter_triples(block)
@@ -74,8 +81,8 @@ def _weigh(batches: Iterator[pa.RecordBatch], logs: np.ndarray) -> Iterator[pa.R
         weight = np.minimum(n, ENOUGH) / np.maximum(n, 1)
         sums = np.stack([np.bincount(doc, row[code], len(block)) * weight for row in logs], axis=1)
         fit = pa.ListArray.from_arrays(pa.array(np.arange(0, sums.size + 1, len(logs), dtype=np.int32)), pa.array(sums.ravel()))
-        small = block.rows.select([c for c in block.rows.schema.names if c != "_text"])
-        yield pa.RecordBatch.from_arrays([*small.columns, pa.array(n), fit], [*small.schema.names, "_letters", "_fit"])
+        small = block.rows.select(["_row", "_host", "_suffix"])
+        yield pa.RecordBatch.from_arrays([*small.columns, pa.array(_numbers(block, numbers)), pa.array(n), fit], [*small.schema.names, "_said", "_letters", "_fit"])
 
 
 def address_host(url: Column) -> Column:
@@ -118,41 +125,47 @@ def identify_languages(rows: DataFrame, text_col: str = "text", declared_col: st
     )
     own = [F.col(f"_row.`{c}`").alias(c) for c in others]
     shares = texts.where("_declared != ''").groupBy("_declared").count()
-    found = shares.select("*", (F.col("count") / shares.agg(F.sum("count")).scalar()).alias("share")).where(F.col("share") >= LEAST_SHARE).orderBy("_declared").collect()
+    found = shares.select("*", (F.col("count") / shares.agg(F.sum("count")).scalar()).alias("share")).where((F.col("share") >= LEAST_SHARE) | (F.col("count") >= LEAST_ROWS)).orderBy("_declared").collect()
     if not found:
         return texts.select(*own, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted"))
     languages = [r["_declared"] for r in found]
+    numbers = {x: k for k, x in enumerate(languages)}
 
     counts = np.ones((len(languages), TRIPLES))
-    for r in texts.select("_text", "_declared").mapInArrow(partial(_count, languages=languages), "at long, n long").groupBy("at").sum("n").collect():
-        counts[divmod(r[0], TRIPLES)] += r[1]
+    triples = texts.select("_text", "_declared").mapInArrow(partial(_count, numbers=numbers), "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    counts.ravel()[triples["at"].to_numpy()] += triples["n"].to_numpy()
     logs = np.log(np.vstack([counts / counts.sum(axis=1, keepdims=True), np.full(TRIPLES, 1 / TRIPLES)]))
     kind = texts.schema["_row"].dataType.simpleString()
     weighed = cut_lineage(
         texts.select("_row", "_text", "_declared", "_host", "_suffix").mapInArrow(
-            partial(_weigh, logs=logs), f"_row {kind}, _declared string, _host string, _suffix string, _letters long, _fit array<double>"
+            partial(_weigh, numbers=numbers, logs=logs), f"_row {kind}, _host string, _suffix string, _said long, _letters long, _fit array<double>"
         )
     )
 
-    by = lambda keys, name: weighed.groupBy(*keys).agg(F.array(*[F.count_if(F.col("_declared") == x) for x in languages]).alias(name))
+    def by(keys: list[str], name: str) -> DataFrame:
+        """Declared rows of each group: by language, and of all languages."""
+        each = weighed.groupBy(*keys, "_said").agg(F.count(F.lit(1)).alias("n")).groupBy(*keys)
+        return each.agg(F.map_from_entries(F.collect_list(F.struct("_said", "n"))).alias(name), F.sum(F.when(F.col("_said") >= 0, F.col("n")).otherwise(0)).alias(f"{name}_all"))
+
     total = sum(r["count"] for r in found)
+    overall = F.array(*[F.lit(r["count"] / total) for r in found])
     judged = weighed.join(by(["_suffix"], "_by_suffix"), "_suffix").join(by(["_suffix", "_host"], "_by_host"), ["_suffix", "_host"])
+    any_here = F.when(F.col("_said") >= 0, 1).otherwise(0)
+    wrong = (1 - DECLARED_RIGHT) / max(len(languages) - 1, 1)
 
-    def smoothed(group: str, k: int, wider: Column) -> Column:
+    def smoothed(group: str, k: Column, wider: Column) -> Column:
         """Share of language k in a group, this row left out, smoothed towards a wider group."""
-        here = F.when(F.col("_declared") == languages[k], 1).otherwise(0)
-        any_here = F.when(F.col("_declared").isin(languages), 1).otherwise(0)
-        everyone = F.aggregate(group, F.lit(0).cast("long"), lambda a, x: a + x)
-        return (F.get(group, F.lit(k)) - here + SMOOTHING * wider) / (everyone - any_here + SMOOTHING)
-
-    evidence = []
-    for k, r in enumerate(found):
-        prior = smoothed("_by_host", k, smoothed("_by_suffix", k, F.lit(r["count"] / total)))
-        wrong = (1 - DECLARED_RIGHT) / max(len(languages) - 1, 1)
-        said = F.when(F.col("_declared") == languages[k], DECLARED_RIGHT).when(F.col("_declared").isin(languages), wrong).otherwise(1.0)
-        evidence.append(F.get("_fit", F.lit(k)) + F.log(prior * said * (1 - UNKNOWN)))
-    evidence.append(F.get("_fit", F.lit(len(languages))) + float(np.log(UNKNOWN / len(languages))))
-    judged = judged.select("_row", "_letters", F.array(*evidence).alias("_logs"))
+        here = F.when(F.col("_said") == k, 1).otherwise(0)
+        return (F.coalesce(F.try_element_at(group, k.cast("long")), F.lit(0)) - here + SMOOTHING * wider) / (F.col(f"{group}_all") - any_here + SMOOTHING)
+
+    def fused(fit: Column, k: Column) -> Column:
+        """Log of how likely language k is by all evidence."""
+        prior = smoothed("_by_host", k, smoothed("_by_suffix", k, F.get(overall, k)))
+        said = F.when(F.col("_said") == k, DECLARED_RIGHT).when(F.col("_said") >= 0, wrong).otherwise(1.0)
+        return fit + F.log(prior * said * (1 - UNKNOWN))
+
+    no_language = F.get("_fit", F.lit(len(languages))) + float(np.log(UNKNOWN / len(languages)))
+    judged = judged.select("_row", "_letters", F.concat(F.transform(F.slice("_fit", 1, len(languages)), fused), F.array(no_language)).alias("_logs"))
     known = F.slice("_logs", 1, len(languages))
     best = F.array_max(known)
     weight = F.aggregate("_logs", F.lit(0.0), lambda a, x: a + F.exp(F.least(x - F.array_max("_logs"), F.lit(0.0))))
