@@ -31,8 +31,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the one with the least id."""
-    return drop_near_duplicates(docs)
+    """Of each group of near-duplicates, which share four fifths of their word runs or more, keep the one with the least id."""
+    return drop_near_duplicates(docs, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

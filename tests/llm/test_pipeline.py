@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from crawlframe.llm.near_dedup import near_duplicates
 from tests.conftest import data_root
 
 
@@ -24,3 +25,12 @@ def test_stages_accept_empty_tables(spark):
     empty = spark.read.parquet(f"{root}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, root).count() == 0
+
+
+def test_near_copies_from_four_fifths_on_are_dropped(spark):
+    """Two made-up texts that share 86 of 106 runs of five words."""
+    words = [f"w{k}" for k in range(100)]
+    other = [f"x{k}" if k in (30, 60) else w for k, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+    assert near_duplicates(docs).where("kept").count() == 2
