@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.llm import (
-    bpe, exact_dedup, language_id, line_dedup, near_dedup, packing, pitman_yor, quality_classifier, quality_rules, suffix_dedup,
+    bpe, exact_dedup, language_id, license_notices, line_dedup, near_dedup, packing, pitman_yor, quality_classifier, quality_rules, suffix_dedup,
+    token_alignment,
 )
 from crawlframe.session import scratch_path
 
@@ -22,9 +23,9 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def tokenizer_file() -> str:
-    """The tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def fold(parts: int) -> Column:
@@ -109,3 +110,27 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Group of near-duplicates that every document belongs to."""
     return near_dedup.near_duplicates(documents(spark, root))
+
+
+def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that every document names or gives notice of.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` are about names of
+    licences without errors, ``labels`` and ``score`` about notices too.  The score is
+    the share of characters that are right in the best match, 0 without any."""
+    found = license_notices.find_notices(documents(spark, root))
+    names = F.filter("found", lambda x: x["allowed"] == 0)
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x["label"]))), ",")
+    starts = F.transform(names, lambda x: x["first_word"])
+    right = F.transform("found", lambda x: F.greatest(1 - x["errors"] / F.length(x["notice"]), F.lit(0.0)))
+    return found.select(
+        "doc_id", "n_words", F.size(names).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(names).alias("base_labels"), labels(F.col("found")).alias("labels"), F.coalesce(F.array_max(right), F.lit(0.0)).alias("score"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two public tokenizers align in every document."""
+    files = (tokenizer_file(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found = token_alignment.align_tokens(documents(spark, root), *files)
+    return found.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
