@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from crawlframe.llm.text_blocks import BASE, Block, _powers, mix, text_blocks
 from crawlframe.session import cut_lineage, scratch_path
 
-BLOCK_BYTES = 1 << 21
-KNOWN_TOKENS = 1 << 23
+BLOCK_BYTES = 1 << 19
+KNOWN_TOKENS = 1 << 22
 """Tokens of distinct pieces a worker keeps (8 bytes each); beyond it, it starts over."""
 SENT_PAIRS = 1 << 22
 """Up to so many linked id pairs (17 bytes each) are sent to every task; more are joined."""
@@ -38,7 +38,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 
 COLUMNS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-STORED = "bounds binary, piece binary, a_count binary, b_count binary, a binary, b binary"
+STORED = "sizes array<int>, packed binary"
+"""Lengths of six arrays (where each text's pieces begin, the number of each piece, token
+counts of distinct pieces on both sides, their tokens), and all their numbers, compressed."""
 
 
 def slices(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -197,8 +199,7 @@ def cut(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], models: tuple[str, bytes]) -> Iterator[pa.RecordBatch]:
-    """One row for each block of texts: where each text's pieces begin, the number of
-    each piece among the distinct ones, and the tokens of those."""
+    """One row for each block of texts, as STORED says."""
     known = known_pieces(*models)
     for block in text_blocks(batches, "_text", BLOCK_BYTES):
         starts, ends, bounds = cut(block)
@@ -210,9 +211,10 @@ def _tokenize(batches: Iterator[pa.RecordBatch], models: tuple[str, bytes]) -> I
             tokens = known.tokens(block, starts[where], ends[where], keys)
         else:
             piece, tokens = np.zeros(0, np.int64), [np.zeros(0, np.int32)] * 4
-        cells = [pa.array([x.astype(np.int32).tobytes()], pa.binary()) for x in (bounds, piece, *tokens)]
+        parts = [bounds, piece, *tokens]
+        packed = pa.compress(np.concatenate(parts).astype(np.int32).tobytes(), codec="zstd", asbytes=True)
         ids = pa.ListArray.from_arrays(pa.array([0, len(block)], pa.int32()), block.rows.column("id"))
-        yield pa.RecordBatch.from_arrays([ids, *cells], ["ids", *(c.split(" ")[0] for c in STORED.split(", "))])
+        yield pa.RecordBatch.from_arrays([ids, pa.array([[len(x) for x in parts]], pa.list_(pa.int32())), pa.array([packed], pa.binary())], ["ids", "sizes", "packed"])
 
 
 class Stored(NamedTuple):
@@ -242,7 +244,9 @@ def _stored(batches: Iterator[pa.RecordBatch], models: tuple[str, bytes]) -> Ite
     known = known_pieces(*models)
     for batch in batches:
         for k in range(len(batch)):
-            bounds, piece, a_count, b_count, a, b = (np.frombuffer(batch.column(c)[k].as_py(), np.int32) for c in range(1, 7))
+            sizes = batch.column(1)[k].as_py()
+            numbers = np.frombuffer(pa.decompress(batch.column(2)[k].as_py(), 4 * sum(sizes), codec="zstd"), np.int32)
+            bounds, piece, a_count, b_count, a, b = np.split(numbers, np.cumsum(sizes)[:-1])
             found = align(np.cumsum(known.a_bytes.sizes[a]), np.cumsum(known.b_bytes.sizes[b]))
             links = a[found.link_a].astype(np.int64) << 32 | b[found.link_b]
             wrong = np.concatenate([[0], np.cumsum((a_count == 0)[piece])])
@@ -346,7 +350,7 @@ def align_tokens(
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     kind = texts.schema["id"].dataType.simpleString()
     folder = scratch_path(spark, "tokens")
-    texts.mapInArrow(partial(_tokenize, models=models), f"ids array<{kind}>, {STORED}").write.option("compression", "zstd").parquet(folder)
+    texts.mapInArrow(partial(_tokenize, models=models), f"ids array<{kind}>, {STORED}").write.option("compression", "none").parquet(folder)
     blocks = spark.read.parquet(folder)
 
     counts = blocks.mapInArrow(partial(_count_pairs, models=models), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
