@@ -44,6 +44,14 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def retrievable(captures: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Captures (with ``stamp``) whose body :func:`fetch_snapshots` can give, told from the
+    store's paths and statuses alone; no body is read."""
+    good = latest_snapshots(snapshots).where("_http_status < 400").select("request_path")
+    named = (F.coalesce(F.col("url"), F.lit("")) != "") & (F.coalesce(F.col("stamp"), F.lit("")) != "")
+    return captures.where(named).withColumn("request_path", replay_request_path()).join(good, "request_path", "left_semi").drop("request_path")
+
+
 def fetch_snapshots(captures: DataFrame, snapshots: DataFrame, reduce_store: bool = True) -> DataFrame:
     """Add ``body`` (binary) and ``error`` (NULL on success) to WB captures.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crawlframe.session import cut_lineage
 
+
 def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``node, component`` for every node of the edges (a, b); the component is its least node.
 
@@ -101,3 +102,38 @@ def follow_chains(
     for d in done[1:]:
         out = out.unionByName(d)
     return out
+
+
+STEPS_TOGETHER = 4
+"""Steps of the rank between two measurements of its error."""
+
+
+def link_rank(edges: DataFrame, src: str, dst: str, weight: str, follow: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """``site, rank, in_sites``: importance of the nodes of a weighted graph.
+
+    A reader follows a link with probability ``follow``, in proportion to its weight, and
+    else goes to any node; so does a reader on a node without links out.  The rank is
+    how often each node is visited; ranks sum to 1.  Steps are taken until the greatest
+    change of any rank, with all that later steps could add, is below ``tolerance`` of the
+    rank.  Edges have one row for each pair of nodes."""
+    outs = edges.groupBy(src).agg(F.sum(weight).alias("_out"))
+    links = cut_lineage(edges.join(outs, src).select(F.col(src).alias("src"), F.col(dst).alias("dst"), (F.col(weight) / F.col("_out")).alias("share")))
+    both = links.select(F.col("src").alias("site"), F.lit(True).alias("leads"), F.lit(0).alias("in")).unionAll(links.select("dst", F.lit(False), F.lit(1)))
+    nodes = cut_lineage(both.groupBy("site").agg(F.max("leads").alias("leads"), F.sum("in").alias("in_sites")))
+    n = nodes.count()
+    ranks = nodes.withColumn("rank", F.lit(1.0 / max(n, 1)))
+    while n:
+        for _ in range(STEPS_TOGETHER):
+            last = ranks
+            given = links.join(ranks.select(F.col("site").alias("src"), "rank"), "src").groupBy(F.col("dst").alias("site")).agg(F.sum(F.col("rank") * F.col("share")).alias("given"))
+            stuck = ranks.agg(F.coalesce(F.sum(F.when(~F.col("leads"), F.col("rank"))), F.lit(0.0)).alias("stuck"))
+            # One row, so the broadcast has a fixed size.
+            ranks = nodes.join(given, "site", "left").crossJoin(F.broadcast(stuck)).select(
+                *nodes.columns, ((1 - follow) / n + follow * (F.coalesce("given", F.lit(0.0)) + F.col("stuck") / n)).alias("rank")
+            )
+        change = last.select("site", F.col("rank").alias("last"))
+        ranks = cut_lineage(ranks.join(change, "site"))
+        if ranks.agg(F.max(F.abs(F.col("rank") - F.col("last")) / F.col("rank"))).first()[0] * follow / (1 - follow) <= tolerance:
+            break
+        ranks = ranks.drop("last")
+    return ranks.select("site", "rank", F.col("in_sites").cast("long").alias("in_sites"))

@@ -1,12 +1,15 @@
-"""Graph jobs: pages clustered by shared content, and redirect chains."""
+"""Graph jobs: pages clustered by shared content, redirect chains, ranks of sites and dead links."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlframe.functions.stamps import is_sentinel
 from crawlframe.functions.urls import url_key
-from crawlframe.operators.graphs import connected_components, follow_chains
+from crawlframe.operators import fetch
+from crawlframe.operators.graphs import connected_components, follow_chains, link_rank
+from crawlframe.operators.nearest import nearest_in_time
 from crawlframe.plans import inputs, payloads
 from crawlframe.session import cut_lineage
 
@@ -46,3 +49,30 @@ def redirect_chain_resolution(spark: SparkSession, root: str, max_hops: int = 10
         F.col("start_id").alias("line_id"), "crawl_id", F.col("hops").cast("int").alias("hops"),
         F.col("final_key").alias("final_urlkey"), "outcome",
     )
+
+
+def host_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Sites ranked by the links that lead to them from other sites' pages."""
+    return link_rank(cut_lineage(payloads.host_link_graph(spark, root)), "src", "dst", "links")
+
+
+def dead_link_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Dead links of crawled pages, each with the archived good copy of its target that is
+    closest in time to the linking page.
+
+    A link is dead if the newest crawl capture of its target has a status of 400 or more.
+    Copies are replay captures with status 200 and a known time."""
+    cc = inputs.cc(spark, root).select("line_id", "timestamp", "statuscode", url_key("url").alias("page"))
+    status = cc.where("statuscode > 0").groupBy("page").agg(F.max_by("statuscode", F.struct("timestamp", "line_id")).alias("target_status"))
+    links = payloads.page_outlinks(spark, root).where(F.col("target").isNotNull()).select("line_id", "n", "target", url_key("target").alias("page"))
+    dead = links.join(status.where("target_status >= 400"), "page").join(cc.select("line_id", "timestamp"), "line_id")
+    # Stored: the links are read from page bodies, and both the search and its result use them.
+    dead = cut_lineage(dead)
+    good = inputs.wb(spark, root, extra=["stamp"]).where((F.col("statuscode") == 200) & ~is_sentinel("timestamp"))
+    copies = good.select(url_key("url").alias("page"), "timestamp", "line_id", fetch.replay_request_path().alias("path")).join(dead.select("page").distinct(), "page", "left_semi")
+    one_each = copies.groupBy("page", "timestamp").agg(F.min(F.struct("line_id", "path")).alias("copy"))
+    found = dead.join(nearest_in_time(dead, one_each, "page", "timestamp"), ["page", "timestamp"], "left")
+    return found.select(
+        "line_id", "n", "target", "target_status", F.col("nearest.copy.line_id").alias("copy_line_id"),
+        F.col("nearest.timestamp").alias("copy_timestamp"), F.col("nearest.copy.path").alias("copy_path"),
+    )

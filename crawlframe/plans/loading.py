@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.operators import fetch
+from crawlframe.functions.stamps import is_sentinel
+from crawlframe.operators import fetch, scope
 from crawlframe.plans import inputs
-from crawlframe.session import scratch_path, use_utc
+from crawlframe.session import cut_lineage, scratch_path, use_utc
 from crawlframe.sources import sinks
 from crawlframe.sources.cdx import WB_COLUMNS, cdx_rejects
 from crawlframe.sources.cdx_json import CC_COLUMNS, cc_rejects
@@ -140,6 +141,45 @@ def export_bodies(spark: SparkSession, root: str, target: str | None = None) ->
     return spark.read.parquet(f"{target}/_manifest")
 
 
+def site_restore(spark: SparkSession, root: str, domain: str = "example.com", date: str = "2020-01-01 00:00:00", target: str | None = None) -> DataFrame:
+    """Restore a site with its subdomains as it stood on a date.
+
+    For every page, the newest good capture up to then whose body can be had is saved as
+    a file; captures that can't be fetched give way to older ones.  Which ones can is told
+    from the store's index, so only the bodies that are saved are read.  Returns one row
+    for each page, with NULLs if none of its captures can be fetched (also stored under
+    ``_manifest``)."""
+    target = target or scratch_path(spark, "restored")
+    wb = inputs.wb(spark, root, extra=["stamp"]).where(scope.domain_condition(domain))
+    held = wb.where((F.col("statuscode") == 200) & (F.col("timestamp") <= F.to_timestamp(F.lit(date))) & ~is_sentinel("timestamp"))
+    store = inputs.replay_store(spark, root)
+    best = fetch.retrievable(held, store).groupBy("urlkey").agg(F.max_by(F.struct("line_id", "url", "timestamp", "stamp"), F.struct("timestamp", "line_id")).alias("c"))
+    chosen = cut_lineage(best.select("urlkey", "c.*"))
+    written = sinks.export_bodies(fetch.fetch_snapshots(chosen, store), target)
+    saved = cut_lineage(written).join(chosen.select("urlkey", "line_id"), "line_id")
+    pages = held.select("urlkey").distinct().join(saved, "urlkey", "left")
+    sinks.write_table(pages.select("urlkey", "line_id", "url", "timestamp", "byte_count", "path"), f"{target}/_manifest")
+    return spark.read.parquet(f"{target}/_manifest")
+
+
+def content_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store each distinct page content once, by its digest, and point every capture to it.
+
+    The longest body that any capture of a digest has is taken, since responses cut off in
+    transfer are shorter; ties go to the earliest capture.  Sizes are compared first, then
+    only the chosen bodies are read again and written to ``contents``."""
+    out = out or scratch_path(spark, "contents")
+    wb = inputs.wb(spark, root, extra=["stamp"]).where("digest <> ''").select("line_id", "url", "timestamp", "stamp", "digest")
+    store = inputs.replay_store(spark, root)
+    sizes = fetch.fetch_snapshots(fetch.retrievable(wb, store), store).select("digest", "line_id", "url", "timestamp", "stamp", F.octet_length("body").cast("long").alias("n"))
+    order = F.struct((-F.col("n")).alias("n"), "timestamp", "line_id")
+    sources = cut_lineage(sizes.groupBy("digest").agg(F.min_by(F.struct("line_id", "url", "timestamp", "stamp"), order).alias("c")).select("digest", "c.*"))
+    contents = fetch.fetch_snapshots(sources, store).select("digest", F.col("line_id").alias("source_line_id"), F.octet_length("body").cast("long").alias("byte_count"), "body")
+    sinks.write_table(contents.repartitionByRange("digest").sortWithinPartitions("digest"), f"{out}/contents")
+    pointers = spark.read.parquet(f"{out}/contents").select("digest", "source_line_id", "byte_count")
+    return wb.select("line_id", "digest").join(pointers, "digest", "left").select("line_id", "digest", "source_line_id", "byte_count")
+
+
 # Reference SQL (DuckDB dialect) for the loads, as independent checks.
 _WB_COLS = "line_id, url, \"timestamp\", urlkey, mimetype, statuscode, digest, length, year, month"
 REPLAY_CAPTURES_SQL = "SELECT " + _WB_COLS + " FROM (" + inputs.WB_CAPTURES_SQL + ")"

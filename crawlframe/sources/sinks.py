@@ -9,10 +9,11 @@ replaces a table instead of appending to it.
 
 from __future__ import annotations
 
-import os
 import sys
+import uuid
 
 import pandas as pd
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,23 +59,34 @@ def body_file_name(line_id: int) -> str:
     return f"{line_id & 0xFF:02x}/{line_id}.body"
 
 
-def _write_bodies(target: str):
-    root = target[len("file:"):] if target.startswith("file:") else target
+def _write_file(files: FileSystem, path: str, data: bytes) -> None:
+    """Write under a name of this attempt's own, then rename, so that a retried or
+    speculative task never leaves a part of a file under the final name."""
+    attempt = f"{path}.{uuid.uuid4().hex}.part"
+    try:
+        with files.open_output_stream(attempt) as out:
+            out.write(data)
+        files.move(attempt, path)
+    except BaseException:
+        if files.get_file_info(attempt).type == FileType.File:
+            files.delete_file(attempt)
+        raise
+
 
+def _write_bodies(target: str):
     def write(batches):
+        files, root = FileSystem.from_uri(target) if "://" in target or target.startswith("file:") else (LocalFileSystem(), target)
+        folders = set()
         for pdf in batches:
             rel, sizes = [], []
             for line_id, body in zip(pdf["line_id"], pdf["body"]):
                 name = body_file_name(int(line_id))
-                full = os.path.join(root, name)
-                os.makedirs(os.path.dirname(full), exist_ok=True)
+                folder = f"{root}/{name}".rsplit("/", 1)[0]
+                if folder not in folders:
+                    files.create_dir(folder, recursive=True)
+                    folders.add(folder)
                 data = bytes(body) if body is not None else b""
-                # Write to a task-private name, then rename: a retried or
-                # speculative task never leaves a partial file behind.
-                tmp = f"{full}.{os.getpid()}.part"
-                with open(tmp, "wb") as fh:
-                    fh.write(data)
-                os.replace(tmp, full)
+                _write_file(files, f"{root}/{name}", data)
                 rel.append(name)
                 sizes.append(len(data))
             yield pd.DataFrame(
@@ -95,7 +107,8 @@ MANIFEST_SCHEMA = "line_id bigint, url string, timestamp timestamp, path string,
 
 def export_bodies(df: DataFrame, target: str) -> DataFrame:
     """Write one file per row of ``df`` (``line_id, url, timestamp, body``)
-    under ``target`` and return the manifest rows (lazy: the files are
+    under ``target``, a path or the address of a store that ``pyarrow.fs`` opens (``hdfs:``,
+    ``s3:``, ``gs:``, ``file:``), and return the manifest rows (lazy: the files are
     written when the manifest is computed).  File names depend on the line id
     only, so a rerun rewrites the same files with the same bytes."""
     rows = df.select("line_id", "url", "timestamp", "body")
