@@ -62,22 +62,16 @@ def wayback_captures(
     """Replay captures of the tables under ``root`` for one lookup.
 
     ``collapse`` takes ``digest``, ``urlkey``, ``timestamp:n``, ``year`` or
-    ``year`` with ``month``; ``digest`` drops unchanged neighbours of a page,
-    the others keep the first capture per value over the whole answer.
+    ``year`` with ``month``; within each page, captures that equal the one before in
+    all of them are dropped.
     ``latest`` orders newest first.  With ``with_payload`` the stored body
     and an error column are attached after the limit."""
     cols = _check_collapses(collapse)
     wb = _select(inputs.wb(spark, root, extra=["stamp"]), url, from_ts, to_ts, statuscode, mimetype)
-    for c in cols:
-        if c == "digest":
-            wb = selection.collapse_adjacent(wb, "digest")
-        elif c == "urlkey":
-            wb = selection.distinct_on(wb, ["urlkey"])
-        elif c.startswith("timestamp:"):
-            wb = selection.keep_first(wb, [F.substring(F.date_format("timestamp", "yyyyMMddHHmmss"), 1, int(c[10:]))])
-        elif c == "year":
-            wb = selection.distinct_on_period(wb, "month" if "month" in cols else "year")
-    if max_results is None and offset:
+    if cols:
+        parts = {"year": "timestamp:4", "month": "timestamp:6"}
+        wb = selection.collapse_pages(wb, [parts.get(c, c) for c in cols])
+    if max_results is None and (offset or latest):
         newest = [F.col("timestamp").desc()] if latest else []
         wb = wb.orderBy(*newest, *selection.INDEX_ORDER).offset(offset)
     elif max_results is not None:

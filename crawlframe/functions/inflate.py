@@ -148,3 +148,14 @@ def inflate_record(data) -> Column:
     return _record_udf.asNondeterministic()(as_col(data))
 
 
+@F.pandas_udf(T.BinaryType())
+def decoded_body(values: pd.Series) -> pd.Series:
+    """Bodies inflated if they are gzip or zlib data, else unchanged; for use under a name in SQL."""
+    found = _inflate_batch(values, "auto")
+    return pd.Series([data if ok else value for data, ok, value in zip(found["data"], found["ok"], values)], dtype=object)
+
+
+@F.pandas_udf(RECORD_TYPE)
+def opened_record(values: pd.Series) -> pd.DataFrame:
+    """As :func:`inflate_record`, for use under a name in SQL."""
+    return _record_batch(values)

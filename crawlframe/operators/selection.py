@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crawlframe.functions.stamps import format_stamp
 from crawlframe.operators.sequence import with_next, with_previous
 
 INDEX_ORDER = ["urlkey", "timestamp", "url", "line_id"]
@@ -79,6 +80,24 @@ def collapse_adjacent(df: DataFrame, field: str = "digest", group: str = "urlkey
     return kept.select(*df.columns)
 
 
+def collapse_pages(df: DataFrame, collapses: list[str]) -> DataFrame:
+    """Within each page (``urlkey``), drop captures that equal the one before in all of
+    ``collapses`` together: ``field`` or ``field:n`` for its first n characters, with
+    ``timestamp`` as 14 digits.
+
+    Rows that share a period follow each other, so for times alone the first of each
+    period is kept, which tasks do before the shuffle."""
+    text = lambda name: format_stamp("timestamp") if name == "timestamp" else F.col(name).cast("string")
+    parts = [c.partition(":") for c in collapses]
+    values = [F.substring(text(name), 1, int(n)) if n else text(name) for name, _, n in parts]
+    if all(name in ("timestamp", "urlkey") for name, _, _ in parts):
+        keys = [v.alias(f"_period{k}") for k, v in enumerate(values)]
+        return keep_first(df, ["urlkey", *keys], INDEX_ORDER[1:]).select(*df.columns)
+    staged = df.withColumn("_value", F.array(*values)).withColumn("_row", F.lit(True))
+    seq = with_previous(staged, ["urlkey"], INDEX_ORDER[1:], ["_value", "_row"], prefix="_before")
+    return seq.where(F.col("_before_row").isNull() | ~F.col("_value").eqNullSafe(F.col("_before_value"))).select(*df.columns)
+
+
 def next_capture(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Add ``next_timestamp``: the time of the next capture of the same
     ``urlkey`` in ``(timestamp, url, line_id)`` order, NULL for the last."""

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions.html import anchor_hrefs, html_title
+from crawlframe.functions.stamps import format_stamp, parse_stamp
+from crawlframe.functions.text import readable
 from crawlframe.functions.urls import absolutize, scheme_and_host, site_of_key, url_key
 from crawlframe.operators import crawls as crawl_ops
 from crawlframe.operators import fetch, records, scope, selection
@@ -19,6 +21,7 @@ from crawlframe.plans import inputs
 from crawlframe.session import cut_lineage
 from crawlframe.sources.cdx import WB_COLUMNS
 from crawlframe.sources.cdx_json import CC_COLUMNS
+from crawlframe.sources.remote import RetryPolicy
 
 PAYLOAD_COLUMNS = ["warc_version", "warc_headers", "http_version", "headers", "body", "error"]
 
@@ -239,3 +242,43 @@ def warc_pointer_check(spark: SparkSession, root: str) -> DataFrame:
         .otherwise("ok")
     )
     return staged.select("line_id", "filename", "offset", status.alias("status"))
+
+
+def sanitize_text(spark: SparkSession, root: str) -> DataFrame:
+    """The header text of every stored record that inflates, readable as UTF-8: all before
+    the second blank line, or the whole record without one."""
+    inflated = records.inflate_records(inputs.warc_store(spark, root).select("record_id", "content"), "content", "_record").where("_record IS NOT NULL")
+    block = F.when(F.col("_r_b") > 0, F.expr("substring(_record, 1, _r_b - 1)")).otherwise(F.col("_record"))
+    return inflated.select("record_id", block.alias("_block")).select(
+        "record_id", readable("_block").alias("text"), (~F.is_valid_utf8(F.col("_block").cast("string"))).alias("repaired")
+    )
+
+
+def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """The stamp of every capture as a UTC time, and back as the stamp that payload requests need."""
+    wb = inputs.wb(spark, root, extra=["stamp"])
+    return wb.select("line_id", "stamp", parse_stamp("stamp").alias("timestamp"), format_stamp(parse_stamp("stamp")).alias("request_stamp"))
+
+
+def fetch_outcomes(spark: SparkSession, root: str, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """How the fetches of every capture's body went, told from the stored responses.
+
+    Responses to one request, in order of time, are its attempts.  They end with the first
+    status that isn't worth another try, or when the policy allows no more.  ``waited_ms``
+    is what the policy waits between them; ``resubmit`` says that a later run may succeed,
+    as the service was busy or gave no answer."""
+    wb = inputs.wb(spark, root, extra=["stamp"]).select("line_id", fetch.replay_request_path().alias("request_path"))
+    answers = inputs.replay_store(spark, root).groupBy("request_path").agg(F.sort_array(F.collect_list(F.struct("fetched_at", "snapshot_id", "http_status"))).alias("a"))
+    statuses = F.slice(F.transform("a", lambda x: x["http_status"]), 1, policy.attempts)
+    final = F.array_position(F.transform("_s", lambda x: ~x.isin(*policy.retry_statuses)), True)
+    tried = answers.withColumn("_s", statuses).withColumn("attempts", F.when(final > 0, final).otherwise(F.size("_s")).cast("int"))
+    waits = F.array(*[F.lit(sum(policy.waits_ms[:k])) for k in range(policy.attempts)])
+    tried = tried.select("request_path", "attempts", F.element_at("_s", F.col("attempts")).alias("status"), F.get(waits, F.col("attempts") - 1).alias("waited_ms"))
+    busy = F.col("status").isin(*policy.retry_statuses)
+    error = (
+        F.when(F.col("status").isNull(), "No response")
+        .when(busy & (F.col("attempts") >= policy.attempts), F.concat(F.lit(f"Failed after {policy.attempts} retries: HTTP "), F.col("status")))
+        .when(F.col("status") >= 400, F.concat(F.lit("HTTP "), F.col("status")))
+    )
+    joined = wb.join(tried, "request_path", "left").fillna(0, ["attempts", "waited_ms"])
+    return joined.select("line_id", "request_path", "attempts", "waited_ms", "status", error.alias("error"), (F.col("status").isNull() | busy).alias("resubmit"))

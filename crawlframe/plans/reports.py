@@ -260,7 +260,7 @@ def crawl_host_turnover(spark: SparkSession, root: str) -> DataFrame:
     cc = inputs.cc(spark, root).select("crawl_id", site_of_key("urlkey").alias("site"))
     sites = cc.where(F.col("site") != "").distinct()
     seqs = _crawl_sequence(spark, root)
-    present = seqs.join(sites.select("crawl_id").distinct(), "crawl_id", "left_semi")
+    present = seqs.join(cc.select("crawl_id").distinct(), "crawl_id", "left_semi")
     w = Window.orderBy("seq")
     ordered = present.select("crawl_id", "seq", F.lag("crawl_id").over(w).alias("prev_crawl"))
     ordered = bounded_broadcast(ordered)
@@ -274,7 +274,8 @@ def crawl_host_turnover(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("_in_prev").isNotNull(), 1)).alias("_kept"),
     )
     prev_totals = sites.groupBy(F.col("crawl_id").alias("prev_crawl")).agg(F.count(F.lit(1)).alias("_prev_sites"))
-    out = counts.join(ordered, "crawl_id").join(prev_totals, "prev_crawl", "left")
+    # A crawl whose captures name no site has a row too.
+    out = ordered.join(counts, "crawl_id", "left").join(prev_totals, "prev_crawl", "left").fillna(0, ["sites", "new_sites", "_kept", "_prev_sites"])
     lost = F.when(F.col("prev_crawl").isNull(), F.lit(0)).otherwise(F.col("_prev_sites") - F.col("_kept"))
     return out.select("crawl_id", "sites", "new_sites", lost.cast("long").alias("lost_sites"))
 
@@ -397,7 +398,7 @@ NOVELTY_SQL = (
 TURNOVER_SQL = (
     "WITH " + _CC + ", s AS (SELECT DISTINCT crawl_id, split_part(urlkey, ')', 1) AS site FROM cc "
     "WHERE split_part(urlkey, ')', 1) <> ''), present AS (SELECT id AS crawl_id, from_ts, position FROM cat "
-    "WHERE id IN (SELECT crawl_id FROM s)), o AS (SELECT crawl_id, lag(crawl_id) OVER (ORDER BY from_ts NULLS FIRST, position) "
+    "WHERE id IN (SELECT crawl_id FROM cc)), o AS (SELECT crawl_id, lag(crawl_id) OVER (ORDER BY from_ts NULLS FIRST, position) "
     "AS prev FROM present) SELECT o.crawl_id, (SELECT count(*) FROM s WHERE s.crawl_id = o.crawl_id) AS sites, "
     "(SELECT count(*) FROM s WHERE s.crawl_id = o.crawl_id AND s.site NOT IN (SELECT site FROM s p WHERE p.crawl_id = o.prev)) "
     "AS new_sites, CASE WHEN o.prev IS NULL THEN 0 ELSE (SELECT count(*) FROM s p WHERE p.crawl_id = o.prev AND p.site NOT IN "

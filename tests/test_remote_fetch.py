@@ -99,3 +99,9 @@ def test_index_answers_come_line_by_line_with_their_request(spark):
 def test_answers_are_passed_on_before_the_whole_batch_is_fetched():
     parts = list(remote._few_at_a_time([pd.DataFrame({"a": range(40)}), pd.DataFrame({"a": []})]))
     assert [len(p) for p in parts] == [16, 16, 8] and [x for p in parts for x in p["a"]] == list(range(40))
+
+
+def test_index_requests_without_lines(spark):
+    """More requests than a task answers at once, all without a line."""
+    asked = spark.range(40).selectExpr("id AS lookup_id", "concat('http://index.invalid/', id) AS request").repartition(1)
+    assert remote.fetch_index(asked, lambda url, timeout: (200, b""), threads=1).count() == 0
