@@ -28,6 +28,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 MAX_BRANCHES = 5_000
 """Fillings tried before the best plan so far is taken."""
+STEPS_A_BRANCH = 200
+"""Steps of the search for fillings, for each that may be tried."""
 PIECES_TOGETHER = 100_000
 """Pieces of one length that one task numbers, about."""
 
@@ -57,10 +59,14 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
     return [x for plan in open_.values() for x in plan]
 
 
-def fillings(room: int, counts: dict[int, int]) -> Iterator[tuple[int, ...]]:
-    """Sets of the counted lengths that fit into room: least waste first, then the
-    largest lengths first, since smaller pieces can replace a larger one but not
-    the other way round."""
+def fillings(room: int, counts: dict[int, int], steps: Iterator[int] | None = None) -> Iterator[tuple[int, ...]]:
+    """Sets of the counted lengths that fit into room and that no other set dominates:
+    least waste first, then the largest lengths first.
+
+    A set is dominated if a piece left over could be added, or could take the place of
+    pieces in the set that are no longer in all: whatever packs the rest in the one case
+    also packs it in the other.  Sets are built from their largest piece down, so a part
+    that is dominated ends its branch.  The search ends when ``steps`` does."""
     lengths = sorted((x for x, n in counts.items() if n and x <= room), reverse=True)
     sums, mask = [1], (1 << (room + 1)) - 1
     for x in reversed(lengths):
@@ -71,15 +77,37 @@ def fillings(room: int, counts: dict[int, int]) -> Iterator[tuple[int, ...]]:
         sums.append(reached)
     sums.reverse()  # sums[k] has a bit for each sum that lengths[k:] reach if repeated at will
 
-    for total in range(room, -1, -1):
-        stack = [(0, total, ())]
+    for waste in range(room + 1):
+        stack = [(0, room - waste, (), 1, 0)]  # with a bit for each sum of chosen pieces, and for each length left over
         while stack:
-            k, rest, chosen = stack.pop()
-            if rest == 0:
+            if steps is not None and next(steps, None) is None:
+                return
+            k, rest, chosen, own, left = stack.pop()
+            if rest == 0 and (k == len(lengths) or lengths[-1] > waste):
                 yield chosen
             elif k < len(lengths) and sums[k] >> rest & 1:
                 x = lengths[k]
-                stack += [(k + 1, rest - x * n, chosen + (x,) * n) for n in range(min(counts[x], rest // x) + 1)]
+                for n in range(min(counts[x], rest // x) + 1):
+                    if n:
+                        several = (own & ~1) << x
+                        replaced = _raised(several, waste) | ((1 << waste) - 1) << (x + 1)
+                        if replaced & left:
+                            break
+                        own |= own << x
+                    if n == counts[x]:
+                        stack.append((k + 1, rest - x * n, chosen + (x,) * n, own, left))
+                    elif x > waste:
+                        stack.append((k + 1, rest - x * n, chosen + (x,) * n, own, left | 1 << x))
+
+
+def _raised(bits: int, most: int) -> int:
+    """All bits moved up by 0 to most places."""
+    done = 0
+    while done < most:
+        step = min(done + 1, most - done)
+        bits |= bits << step
+        done += step
+    return bits
 
 
 def bin_completion(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, max_branches: int = MAX_BRANCHES) -> Plan:
@@ -90,6 +118,7 @@ def bin_completion(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, max_
     least = -(-total // capacity)
     left, path, waste = dict(counts), [], 0
     options: list[Iterator[tuple[int, ...]]] = []
+    steps = iter(range(max_branches * STEPS_A_BRANCH))
     for _ in range(max_branches):
         if size <= least:
             break
@@ -98,7 +127,7 @@ def bin_completion(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, max_
             best, size = [(f, n) for f, n, _ in path], sum(n for _, n, _ in path)
         elif len(options) == len(path):
             left[largest] -= 1
-            options.append(fillings(capacity - largest, dict(left)))
+            options.append(fillings(capacity - largest, dict(left), steps))
             left[largest] += 1
         # Take the next filling that can still save a sequence; else go back a step.
         while options:
