@@ -27,7 +27,11 @@ from pyspark.sql import functions as F
 
 from crawlframe.functions.headers import header_map_from_lines, split_lines
 from crawlframe.functions.inflate import inflate_first_member, inflate_record
+from crawlframe.functions.stamps import epoch
 from crawlframe.functions.text import binary_to_text
+from crawlframe.functions.urls import url_key
+from crawlframe.sources.catalog import parse_iso_prefix
+from crawlframe.sources.cdx import trim_white_space
 
 EMPTY_MAP = "map<string,string>"
 
@@ -146,3 +150,29 @@ def parse_header_blocks(df: DataFrame, col: str = "content") -> DataFrame:
     out = inflated.withColumn("headers", header_map_from_lines(F.slice(lines, 2, F.size(lines))))
     out = out.withColumn("n_headers", F.size("headers"))
     return out.drop("_record", "member_size", *[c for c in _TEMP if c in out.columns])
+
+
+def describe_records(store: DataFrame) -> DataFrame:
+    """What a capture index says about each stored record (``record_id, filename,
+    byte_offset, content``), read from the record itself.
+
+    ``reason`` is NULL for captures; for other records it says why they are none:
+    ``not_gzip``, ``other_type`` (neither response nor revisit) or ``no_target``."""
+    inflated = inflate_records(store.select("record_id", "filename", "byte_offset", "content"), "content", "_record")
+    parsed = split_records(inflated, "_record")
+    warc, http = F.col("warc_headers"), F.col("headers")
+    kind, url = warc["WARC-Type"], F.coalesce(warc["WARC-Target-URI"], F.lit(""))
+    revisit = kind == "revisit"
+    name = F.array_min(F.filter(F.map_keys(http), lambda k: F.lower(k) == "content-type"))
+    mimetype = F.coalesce(trim_white_space(F.substring_index(http[name], ";", 1)), F.lit(""))
+    reason = (
+        F.when(F.col("_record").isNull(), "not_gzip")
+        .when(~F.coalesce(kind.isin("response", "revisit"), F.lit(False)), "other_type")
+        .when(url == "", "no_target")
+    )
+    return parsed.select(
+        "record_id", url.alias("url"), F.coalesce(parse_iso_prefix(warc["WARC-Date"]), epoch()).alias("timestamp"), url_key(url).alias("urlkey"),
+        F.when(revisit, "warc/revisit").otherwise(mimetype).alias("mimetype"), F.when(revisit, 0).otherwise(F.col("http_status")).alias("statuscode"),
+        F.regexp_replace(F.coalesce(warc["WARC-Payload-Digest"], F.lit("")), "^sha1:", "").alias("digest"),
+        "filename", F.col("byte_offset").alias("offset"), F.col("member_size").cast("long").alias("length"), reason.alias("reason"),
+    )

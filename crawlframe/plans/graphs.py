@@ -1,4 +1,4 @@
-"""Graph jobs: pages clustered by shared content, redirect chains, ranks of sites and dead links."""
+"""Graph jobs: pages clustered by shared content, redirect chains, ranks of sites, dead links and pages still to crawl."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.functions.stamps import is_sentinel
-from crawlframe.functions.urls import url_key
+from crawlframe.functions.urls import site_of_key, url_key
 from crawlframe.operators import fetch
 from crawlframe.operators.graphs import connected_components, follow_chains, link_rank
 from crawlframe.operators.nearest import nearest_in_time
@@ -76,3 +76,18 @@ def dead_link_repair(spark: SparkSession, root: str) -> DataFrame:
         "line_id", "n", "target", "target_status", F.col("nearest.copy.line_id").alias("copy_line_id"),
         F.col("nearest.timestamp").alias("copy_timestamp"), F.col("nearest.copy.path").alias("copy_path"),
     )
+
+
+def crawl_seeds(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that crawled pages link to but neither archive holds, as seeds for the next crawl.
+
+    ``pages`` and ``sites`` count what links to each.  Links are counted in steps (page,
+    site, target), each of which combines before its shuffle, so a target that a large
+    part of the web links to is not one task's work."""
+    links = payloads.outlinks_with_page(spark, root).where(F.col("target").isNotNull())
+    keyed = links.select(url_key("target").alias("urlkey"), url_key("url").alias("page"), "target")
+    by_page = keyed.groupBy("urlkey", "page").agg(F.min("target").alias("url"))
+    by_site = by_page.groupBy("urlkey", site_of_key("page").alias("site")).agg(F.min("url").alias("url"), F.count(F.lit(1)).alias("pages"))
+    wanted = by_site.groupBy("urlkey").agg(F.min("url").alias("url"), F.sum("pages").alias("pages"), F.count(F.lit(1)).alias("sites"))
+    captures = inputs.wb(spark, root).select("url").unionByName(inputs.cc(spark, root).select("url"))
+    return wanted.join(captures.select(url_key("url").alias("urlkey")).distinct(), "urlkey", "left_anti")

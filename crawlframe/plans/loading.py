@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlframe.functions.stamps import is_sentinel
-from crawlframe.operators import fetch, scope
+from crawlframe.functions.stamps import format_stamp, is_sentinel
+from crawlframe.operators import fetch, records, scope
 from crawlframe.plans import inputs
 from crawlframe.session import cut_lineage, scratch_path, use_utc
 from crawlframe.sources import sinks
@@ -79,30 +79,39 @@ def merge_captures(table: DataFrame | None, batch: DataFrame) -> DataFrame:
     return winner.select(*[F.col(f"_w.{c}").alias(c) for c in UPSERT_COLUMNS])
 
 
+def upsert_captures(spark: SparkSession, path: str, batch: DataFrame, fresh: bool = False) -> None:
+    """Merge a batch into the capture table stored at ``path``; ``fresh`` starts a new table.
+
+    The table is partitioned by capture month.  The time is part of a capture's identity,
+    so only months that occur in the batch are read and written again.  They are computed
+    and stored before any file is replaced; merging the same batch again changes nothing."""
+    month = F.date_format("timestamp", "yyyyMM").cast("int")
+    batch = cut_lineage(batch.select(*UPSERT_COLUMNS, month.alias("capture_month")))
+    table = None
+    if not fresh:
+        months = [r[0] for r in batch.select("capture_month").distinct().collect()]
+        table = spark.read.schema(batch.schema).parquet(path).where(F.col("capture_month").isin(months))
+    merged = cut_lineage(merge_captures(table, batch).withColumn("capture_month", month))
+    sinks.write_capture_table(merged, path, "capture_month", keep_others=not fresh)
+
+
 def capture_table_upsert(spark: SparkSession, root: str, batches: int = 2, out: str | None = None) -> DataFrame:
     """Merge deliveries into the stored capture table batch by batch.
 
     The lines are cut into ``batches`` deliveries by arrival time
-    (``fetched_at`` quantiles); each is merged into the table written by the
-    previous step, and the merged table is written again (the stored table is
-    the state between batches).  Every line belongs to exactly one batch."""
+    (``fetched_at`` quantiles).  Every line belongs to exactly one batch."""
     out = out or scratch_path(spark, "capture-upsert")
     wb = inputs.wb(spark, root, extra=["fetched_at"]).withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
     arrival = F.unix_micros("fetched_at")
     cuts = wb.select(arrival.alias("t")).approxQuantile("t", [i / batches for i in range(1, batches)], 0.001)
-    table = None
     for i in range(batches):
         cond = F.lit(True)
-        if i > 0:
+        if i > 0 and cuts:
             cond = cond & (arrival >= F.lit(cuts[i - 1]))
-        if i < batches - 1:
+        if i < batches - 1 and cuts:
             cond = cond & (arrival < F.lit(cuts[i]))
-        batch = wb.where(cond)
-        merged = merge_captures(table, batch)
-        path = f"{out}/v{i}"
-        sinks.write_table(merged, path)
-        table = spark.read.parquet(path)
-    return table.select(*UPSERT_COLUMNS)
+        upsert_captures(spark, out, wb.where(cond), fresh=i == 0)
+    return spark.read.schema(wb.select(*UPSERT_COLUMNS).schema).parquet(out).select(*UPSERT_COLUMNS)
 
 
 def export_captures(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -180,6 +189,50 @@ def content_store(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return wb.select("line_id", "digest").join(pointers, "digest", "left").select("line_id", "digest", "source_line_id", "byte_count")
 
 
+INDEXED_COLUMNS = ["record_id", "url", "timestamp", "urlkey", "mimetype", "statuscode", "digest", "filename", "offset", "length"]
+
+
+def warc_index_build(spark: SparkSession, root: str, out: str | None = None, crawl_id: str = "rebuilt") -> DataFrame:
+    """Build the capture index of stored WARC files from their records alone.
+
+    Responses and revisits with a target are indexed.  The index is written as a table of
+    JSON lines, ``cc_index_lines.parquet``, which :func:`crawl_index_load` reads like any
+    other; ``left_out`` lists all other records with a reason.  Record bodies are inflated
+    once and not carried along."""
+    use_utc(spark)
+    out = out or scratch_path(spark, "warc-index")
+    described = cut_lineage(records.describe_records(inputs.warc_store(spark, root)))
+    indexed = described.where("reason IS NULL")
+    line = F.to_json(F.struct(
+        "urlkey", format_stamp("timestamp").alias("timestamp"), "url", F.col("mimetype").alias("mime"), F.col("statuscode").cast("string").alias("status"),
+        "digest", F.col("length").cast("string").alias("length"), F.col("offset").cast("string").alias("offset"), "filename",
+    ))
+    lines = indexed.select(F.col("record_id").alias("line_id"), F.lit(crawl_id).alias("crawl_id"), F.current_timestamp().alias("fetched_at"), line.alias("line"))
+    sinks.write_table(lines, f"{out}/cc_index_lines.parquet")
+    sinks.write_table(described.where("reason IS NOT NULL").select("record_id", "reason"), f"{out}/left_out")
+    return indexed.select(*INDEXED_COLUMNS)
+
+
+def site_warc_extract(spark: SparkSession, root: str, domain: str = "example.com", target: str | None = None, files: int = 16) -> DataFrame:
+    """Copy the crawl records of a site and its subdomains into WARC files of their own.
+
+    Each record is copied once, byte for byte, however many captures point to it.  Returns
+    the new place of every capture's record, NULL where there is none to copy; ``index``
+    keeps these places with all other capture columns."""
+    target = target or scratch_path(spark, "site-warc")
+    captures = inputs.cc(spark, root).where(scope.domain_condition(domain))
+    place = ["filename", "offset"]
+    pointed = captures.where("filename <> '' AND length > 0").select(*place).distinct()
+    store = inputs.warc_store(spark, root).select("filename", F.col("byte_offset").alias("offset"), "content")
+    found = records.inflate_records(store.join(pointed, place), "content", "_record").where("_record IS NOT NULL")
+    members = found.select(*place, F.expr("substring(content, 1, member_size)").alias("member"))
+    places = cut_lineage(sinks.write_warc_files(members, f"{target}/records", files))
+    held = captures.withColumn("offset", F.when(F.col("length") > 0, F.col("offset"))).drop("length").join(places, place, "left")
+    index = held.drop(*place).withColumnsRenamed({"new_filename": "filename", "new_offset": "offset", "new_length": "length"})
+    sinks.write_table(index.select(*CC_COLUMNS), f"{target}/index")
+    return spark.read.parquet(f"{target}/index").select("line_id", "url", "timestamp", "filename", "offset", "length")
+
+
 # Reference SQL (DuckDB dialect) for the loads, as independent checks.
 _WB_COLS = "line_id, url, \"timestamp\", urlkey, mimetype, statuscode, digest, length, year, month"
 REPLAY_CAPTURES_SQL = "SELECT " + _WB_COLS + " FROM (" + inputs.WB_CAPTURES_SQL + ")"
@@ -198,3 +251,7 @@ SELECT 'cc_index_lines', CASE WHEN json_valid(tl) AND starts_with(tl, '{') THEN
 FROM j WHERE NOT (json_valid(tl) AND starts_with(tl, '{')) OR coalesce(json_extract_string(tl, '$.url'), '') = ''
 GROUP BY 1, 2
 """
+NEWEST_DELIVERY_SQL = "SELECT " + _WB_COLS + ", fetched_at FROM (" + inputs.WB_CAPTURES_SQL + """)
+JOIN (SELECT line_id, max(fetched_at) AS fetched_at FROM cdx_lines GROUP BY 1) USING (line_id)
+QUALIFY row_number() OVER (PARTITION BY urlkey, "timestamp", url ORDER BY fetched_at DESC, line_id DESC) = 1
+"""

@@ -180,16 +180,21 @@ def page_titles(spark: SparkSession, root: str) -> DataFrame:
     return pages.select("line_id", "url", html_title("text").alias("title"))
 
 
-def page_outlinks(spark: SparkSession, root: str) -> DataFrame:
-    """Every hyperlink of every fetched HTML crawl record, in order, with
-    its absolute target."""
+def outlinks_with_page(spark: SparkSession, root: str) -> DataFrame:
+    """Every hyperlink of every fetched HTML crawl record, with the ``url`` of its page."""
     pages = html_records(spark, root).select("line_id", "url", anchor_hrefs("text").alias("hrefs"))
     links = pages.select("line_id", "url", F.posexplode("hrefs").alias("pos", "href"))
     return links.select(
-        "line_id", (F.col("pos") + 1).alias("n"), "href", absolutize("href", "url").alias("target")
+        "line_id", "url", (F.col("pos") + 1).alias("n"), "href", absolutize("href", "url").alias("target")
     )
 
 
+def page_outlinks(spark: SparkSession, root: str) -> DataFrame:
+    """Every hyperlink of every fetched HTML crawl record, in order, with
+    its absolute target."""
+    return outlinks_with_page(spark, root).drop("url")
+
+
 def host_link_graph(spark: SparkSession, root: str) -> DataFrame:
     """Site-to-site link counts from page links (links inside a site left out)."""
     pages = html_records(spark, root).select("line_id", "url", "urlkey", anchor_hrefs("text").alias("hrefs"))

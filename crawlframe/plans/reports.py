@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crawlframe.functions.stamps import epoch
+from crawlframe.functions.stamps import epoch, is_sentinel
 from crawlframe.functions.text import status_class
 from crawlframe.functions.urls import host_of_url, site_of_key
 from crawlframe.operators import selection
@@ -280,6 +280,30 @@ def crawl_host_turnover(spark: SparkSession, root: str) -> DataFrame:
     return out.select("crawl_id", "sites", "new_sites", lost.cast("long").alias("lost_sites"))
 
 
+def page_changes_between_dates(spark: SparkSession, root: str, old: str = "2020-01-01 00:00:00", new: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Pages added, removed, changed or left the same between two dates.
+
+    A page's last capture up to a date decides whether it exists then.  Only captures
+    that show the page (status 200, or a revisit) or show that it is gone (404, 410)
+    count; redirects and server errors say nothing about it."""
+    wb = inputs.wb(spark, root).where(~is_sentinel("timestamp") & (F.col("timestamp") <= F.to_timestamp(F.lit(new))))
+    shown = (F.col("statuscode") == 200) | (F.col("mimetype") == "warc/revisit")
+    telling = wb.withColumn("shown", shown).where(F.col("shown") | F.col("statuscode").isin(404, 410))
+    order = F.struct(*PAGE_ORDER)
+    capture = F.struct("shown", "digest", "line_id")
+    last = telling.groupBy("urlkey").agg(
+        F.max_by(capture, F.when(F.col("timestamp") <= F.to_timestamp(F.lit(old)), order)).alias("old"), F.max_by(capture, order).alias("new")
+    )
+    last = last.select("urlkey", *[F.when(F.col(c)["shown"], F.col(c)).alias(c) for c in ("old", "new")])
+    change = (
+        F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+        .when(F.col("old.digest") != F.col("new.digest"), "changed").otherwise("same")
+    )
+    return last.where("old IS NOT NULL OR new IS NOT NULL").select(
+        "urlkey", change.alias("change"), F.col("old.line_id").alias("old_line_id"), F.col("new.line_id").alias("new_line_id")
+    )
+
+
 def crawl_content_novelty(spark: SparkSession, root: str) -> DataFrame:
     """Per crawl: captures, distinct digests, digests never seen in an
     earlier crawl (catalog time order) and their share."""
@@ -440,3 +464,22 @@ STATUS_TRANSITIONS_SQL = (
     _WB + "SELECT ps AS from_status, statuscode AS to_status, count(*) AS transitions FROM (SELECT statuscode, "
     "lag(statuscode) " + _PAGE_W + " AS ps, row_number() " + _PAGE_W + " AS rn FROM wb) WHERE rn > 1 GROUP BY 1, 2"
 )
+
+PAGE_CHANGES_SQL = """
+WITH c AS (
+  SELECT *, statuscode = 200 OR mimetype = 'warc/revisit' AS shown FROM (""" + inputs.WB_CAPTURES_SQL + """)
+  WHERE "timestamp" <> TIMESTAMP '1970-01-01' AND (statuscode IN (200, 404, 410) OR mimetype = 'warc/revisit')
+),
+ranked AS (
+  SELECT t, urlkey, digest, line_id, shown,
+         row_number() OVER (PARTITION BY t, urlkey ORDER BY "timestamp" DESC, url DESC, line_id DESC) AS k
+  FROM c JOIN (VALUES (TIMESTAMP '2020-01-01'), (TIMESTAMP '2024-01-01')) d(t) ON "timestamp" <= t
+),
+o AS (SELECT * FROM ranked WHERE k = 1 AND shown AND t = TIMESTAMP '2020-01-01'),
+n AS (SELECT * FROM ranked WHERE k = 1 AND shown AND t = TIMESTAMP '2024-01-01')
+SELECT coalesce(o.urlkey, n.urlkey) AS urlkey,
+       CASE WHEN o.urlkey IS NULL THEN 'added' WHEN n.urlkey IS NULL THEN 'removed'
+            WHEN o.digest <> n.digest THEN 'changed' ELSE 'same' END AS change,
+       o.line_id AS old_line_id, n.line_id AS new_line_id
+FROM o FULL JOIN n ON o.urlkey = n.urlkey
+"""

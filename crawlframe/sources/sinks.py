@@ -14,7 +14,7 @@ import uuid
 
 import pandas as pd
 from pyarrow.fs import FileSystem, FileType, LocalFileSystem
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +26,9 @@ def _micros(df: DataFrame) -> None:
     df.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
-def write_capture_table(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write captures partitioned by ``partition_col``.
+def write_capture_table(df: DataFrame, path: str, partition_col: str, keep_others: bool = False) -> None:
+    """Write captures partitioned by ``partition_col``; with ``keep_others``,
+    stored partitions that ``df`` has no rows for stay as they are.
 
     A range shuffle on ``(partition_col, urlkey, timestamp)`` gives each task
     one contiguous key range, so files are few per partition value, sorted,
@@ -38,7 +39,8 @@ def write_capture_table(df: DataFrame, path: str, partition_col: str) -> None:
     ordered = df.repartitionByRange(n, partition_col, "urlkey", "timestamp").sortWithinPartitions(
         partition_col, "urlkey", "timestamp"
     )
-    ordered.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    replaced = "dynamic" if keep_others else "static"
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy(partition_col).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -75,7 +77,7 @@ def _write_file(files: FileSystem, path: str, data: bytes) -> None:
 
 def _write_bodies(target: str):
     def write(batches):
-        files, root = FileSystem.from_uri(target) if "://" in target or target.startswith("file:") else (LocalFileSystem(), target)
+        files, root = _files_at(target)
         folders = set()
         for pdf in batches:
             rel, sizes = [], []
@@ -113,3 +115,44 @@ def export_bodies(df: DataFrame, target: str) -> DataFrame:
     only, so a rerun rewrites the same files with the same bytes."""
     rows = df.select("line_id", "url", "timestamp", "body")
     return rows.mapInPandas(_write_bodies(target), MANIFEST_SCHEMA)
+
+
+def _files_at(target: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(target) if "://" in target or target.startswith("file:") else (LocalFileSystem(), target)
+
+
+def _write_members(target: str):
+    def write(batches):
+        files, root = _files_at(target)
+        files.create_dir(root, recursive=True)
+        name, end = f"records-{TaskContext.get().partitionId():05d}.warc.gz", 0
+        attempt = f"{root}/{name}.{uuid.uuid4().hex}.part"
+        try:
+            with files.open_output_stream(attempt, compression=None) as out:
+                for pdf in batches:
+                    sizes = pdf["member"].map(len)
+                    for member in pdf["member"]:
+                        out.write(member)
+                    placed = pdf[["filename", "offset"]].assign(new_filename=name, new_offset=end + sizes.cumsum() - sizes, new_length=sizes)
+                    end += int(sizes.sum())
+                    yield placed
+            files.move(attempt, f"{root}/{name}")
+        except BaseException:
+            if files.get_file_info(attempt).type == FileType.File:
+                files.delete_file(attempt)
+            raise
+
+    return write
+
+
+def write_warc_files(records: DataFrame, target: str, files: int) -> DataFrame:
+    """Write records (``filename, offset, member``: one whole gzip member each) one after
+    another into ``files`` new WARC files under ``target``, and return where each one went
+    (lazy, as in :func:`export_bodies`).
+
+    Which file a record goes to, and its place there, depend on its old place only.  So a
+    task that runs again writes the same bytes, and a rerun with as many files replaces
+    all of them, also those that get no record now."""
+    file = F.pmod(F.xxhash64("filename", "offset"), F.lit(files)).cast("int")
+    dealt = records.select("filename", "offset", "member").repartitionById(files, file).sortWithinPartitions("filename", "offset")
+    return dealt.mapInPandas(_write_members(target), "filename string, offset bigint, new_filename string, new_offset bigint, new_length bigint")

@@ -9,9 +9,10 @@ import json
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from crawlframe.captures import wayback_captures
-from crawlframe.plans import graphs, loading, lookups, payloads, reports, sql_functions
+from crawlframe.plans import graphs, inputs, loading, lookups, payloads, reports, sql_functions
 
 PAGE = b'<html><title> One </title><a href="/x">x</a> <a class="k" href="https://www.b.test/gone#top">b</a> <a href="mailto:q">q</a></html>'
 FIRST = (
@@ -177,3 +178,50 @@ def test_captures_collapse_within_each_page(spark, archive):
 
 def test_crawls_without_sites_count(spark, archive):
     assert rows(reports.crawl_host_turnover(spark, archive)) == [("C0", 0, 0, 0), ("C1", 2, 2, 0), ("C2", 2, 0, 0)]
+
+
+def test_linked_pages_without_captures_are_seeds(spark, archive):
+    # b.test/gone is captured; a.test/x is linked from one page of its own site.
+    assert rows(graphs.crawl_seeds(spark, archive)) == [("test,a)/x", "https://a.test/x", 1, 1)]
+
+
+def test_index_is_built_from_records(spark, tmp_path):
+    record = lambda warc, http: gzip.compress("\r\n".join(["WARC/1.0", *warc, "", *http, "", "body"]).encode())
+    head = ["WARC-Type: response", "WARC-Target-URI: https://www.A.test/p?q=\"1\"", "WARC-Date: 2024-02-10T01:02:03Z", "WARC-Payload-Digest: sha1:ABC"]
+    page = record(head, ["HTTP/1.1 200 OK", "content-type: text/x", "Content-Type:  text/html ; charset=utf-8"])
+    revisit = record(["WARC-Type: revisit", "WARC-Target-URI: http://b.test", "WARC-Date: 2024-02-30T00:00:00Z"], ["HTTP/1.1 304 Not Modified"])
+    contents = [page + b"next record", revisit, record(["WARC-Type: warcinfo"], []), record(["WARC-Type: response"], ["HTTP/1.1 200 OK"]), b"no gzip"]
+    store = spark.createDataFrame([(n, "f.gz", 100 * n, c) for n, c in enumerate(contents)], "record_id long, filename string, byte_offset long, content binary")
+    store.write.parquet(f"{tmp_path}/warc_records.parquet")
+    built = rows(loading.warc_index_build(spark, str(tmp_path), f"{tmp_path}/index"))
+    assert built == [
+        (0, 'https://www.A.test/p?q="1"', utc(2024, 2, 10, 1, 2, 3), 'test,a)/p?q="1"', "text/html", 200, "ABC", "f.gz", 0, len(page)),
+        (1, "http://b.test", utc(1970, 1, 1), "test,b)/", "warc/revisit", 0, "", "f.gz", 100, len(revisit)),
+    ]
+    assert rows(spark.read.parquet(f"{tmp_path}/index/left_out")) == [(2, "other_type"), (3, "no_target"), (4, "not_gzip")]
+    assert rows(loading.crawl_index_load(spark, f"{tmp_path}/index"), "line_id", *loading.INDEXED_COLUMNS[1:]) == built
+
+
+def test_merges_leave_other_months_alone(spark, archive, tmp_path):
+    table, day = str(tmp_path / "table"), dt.datetime(2026, 3, 1)
+    files = lambda month: {p.name for p in (tmp_path / "table" / f"capture_month={month}").glob("*.parquet")}
+    wb = inputs.wb(spark, archive, extra=["fetched_at"]).withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
+    loading.upsert_captures(spark, table, wb, fresh=True)
+    before = {m: files(m) for m in (201901, 202402)}
+    newer = wb.where("line_id = 14").withColumns({"line_id": F.lit(2).cast("long"), "fetched_at": F.lit(day + dt.timedelta(1))})
+    older = wb.where("line_id = 17").withColumns({"line_id": F.lit(99).cast("long"), "fetched_at": F.lit(day - dt.timedelta(1))})
+    for _ in range(2):
+        loading.upsert_captures(spark, table, newer.unionAll(older))
+        assert sorted(r.line_id for r in spark.read.parquet(table).collect()) == [2, 11, 12, 13, 15, 16, 17]
+    loading.upsert_captures(spark, table, wb.limit(0))
+    assert files(202402) == before[202402] and not files(201901) & before[201901] and spark.read.parquet(table).count() == 7
+
+
+def test_records_of_a_site_are_copied(spark, archive, tmp_path):
+    for _ in range(2):
+        found = {r.line_id: r for r in loading.site_warc_extract(spark, archive, "a.test", str(tmp_path / "site"), files=3).collect()}
+        read = lambda r: (tmp_path / "site" / "records" / r.filename).read_bytes()[r.offset : r.offset + r.length]
+        assert found.keys() == {1, 2, 3, 4} and [gzip.decompress(read(found[n])) for n in (1, 2)] == [FIRST, MOVED]
+        assert {(found[n].filename, found[n].offset, found[n].length) for n in (3, 4)} == {(None, None, None)}
+        files = [p for p in (tmp_path / "site" / "records").iterdir() if not p.name.startswith(".")]
+        assert len(files) == 3 and sum(p.stat().st_size for p in files) == found[1].length + found[2].length
