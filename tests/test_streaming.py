@@ -45,3 +45,14 @@ def test_latest_capture_state(spark, tmp_path):
     ingest.run_until_caught_up([q])
     row = ingest.read_latest_state(spark, base + "/t").collect()
     assert len(row) == 1 and row[0].line_id == 2 and row[0].captures == 3
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    landing, base = str(tmp_path / "landing"), str(tmp_path / "out")
+    paths = ingest.IngestPaths(f"{base}/captures", f"{base}/rejects", f"{base}/checkpoint")
+    for n in range(5):
+        _land(spark, f"{landing}/s{n}", [(n, 1, dt.datetime(2026, 3, 1), _line(n))])
+    queries = ingest.start_cdx_ingest(ingest.line_stream(spark, f"{landing}/s*/*.parquet", ingest.CDX_LINES_SCHEMA), paths)
+    ingest.run_until_caught_up(queries)
+    assert [len([p for p in q.recentProgress if p.numInputRows]) for q in queries] == [1, 1]
+    assert spark.read.parquet(paths.table).count() == 5
