@@ -56,3 +56,17 @@ def test_small_files_share_a_batch(spark, tmp_path):
     ingest.run_until_caught_up(queries)
     assert [len([p for p in q.recentProgress if p.numInputRows]) for q in queries] == [1, 1]
     assert spark.read.parquet(paths.table).count() == 5
+
+
+def test_few_files_for_each_crawl(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "WRITERS", 1)
+    landing, base = str(tmp_path / "landing"), str(tmp_path / "out")
+    paths = ingest.IngestPaths(f"{base}/captures", f"{base}/rejects", f"{base}/checkpoint")
+    # Made-up captures of two crawls.
+    line = '{{"url": "https://example.com/{0}", "urlkey": "com,example)/{0}", "timestamp": "20240115093000"}}'
+    rows = [(n, f"C{n % 2}", dt.datetime(2026, 3, 1), line.format(n)) for n in range(40)]
+    spark.createDataFrame(rows, ingest.CC_LINES_SCHEMA).write.parquet(f"{landing}/s0")
+    stream = ingest.line_stream(spark, f"{landing}/s*/*.parquet", ingest.CC_LINES_SCHEMA, batch_bytes=1 << 30)
+    ingest.run_until_caught_up(ingest.start_cc_ingest(stream, paths))
+    assert spark.read.parquet(paths.table).count() == 40
+    assert len(list((tmp_path / "out/captures").glob("crawl_id=*/*.parquet"))) == 2
