@@ -70,3 +70,13 @@ def test_few_files_for_each_crawl(spark, tmp_path, monkeypatch):
     ingest.run_until_caught_up(ingest.start_cc_ingest(stream, paths))
     assert spark.read.parquet(paths.table).count() == 40
     assert len(list((tmp_path / "out/captures").glob("crawl_id=*/*.parquet"))) == 2
+
+
+def test_latest_state_takes_small_files_together(spark, tmp_path):
+    landing, base = str(tmp_path / "landing"), str(tmp_path / "state")
+    for n in range(5):
+        _land(spark, f"{landing}/s{n}", [(n, 1, dt.datetime(2026, 3, 1), _line(1, f"2020010{n + 1}000000"))])
+    q = ingest.start_latest_capture_state(ingest.line_stream(spark, f"{landing}/s*/*.parquet", ingest.CDX_LINES_SCHEMA), base + "/t", base + "/c")
+    ingest.run_until_caught_up([q])
+    assert len(list((tmp_path / "state/t").glob("batch_id=*"))) == 1
+    assert [(r.line_id, r.captures) for r in ingest.read_latest_state(spark, base + "/t").collect()] == [(4, 5)]
