@@ -6,9 +6,11 @@ from __future__ import annotations
 import gzip
 import zlib
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from crawlframe.functions import inflate
 from crawlframe.operators import records
 
 RECORD = (
@@ -84,3 +86,15 @@ def test_header_blocks(spark):
 def test_decode_bodies(spark, raw, expected):
     df = spark.createDataFrame([(1, raw)], "snapshot_id long, body binary")
     assert bytes(records.decode_bodies(df).first().body) == expected
+
+
+def test_inflated_batches_are_passed_on_in_pieces(spark, monkeypatch):
+    # Made-up bodies: each is far larger once inflated; some aren't compressed.
+    bodies = [gzip.compress(bytes([65 + n]) * 1000) if n % 3 else b"plain" for n in range(10)]
+    monkeypatch.setattr(inflate, "PIECE_BYTES", 2000)
+    pieces = list(inflate._pieces(iter([pd.Series(bodies), pd.Series([], dtype=object)]), "auto"))
+    assert max(sum(len(d or b"") for d in found["data"]) for _, found in pieces) == 2000
+    assert [v for values, _ in pieces for v in values] == bodies
+    df = spark.createDataFrame(list(enumerate(bodies)), "id long, body binary").coalesce(1)
+    got = {r.id: bytes(r.body) for r in records.decode_bodies(df).collect()}
+    assert got == {n: bytes([65 + n]) * 1000 if n % 3 else b"plain" for n in range(10)}
