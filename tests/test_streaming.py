@@ -80,3 +80,13 @@ def test_latest_state_takes_small_files_together(spark, tmp_path):
     ingest.run_until_caught_up([q])
     assert len(list((tmp_path / "state/t").glob("batch_id=*"))) == 1
     assert [(r.line_id, r.captures) for r in ingest.read_latest_state(spark, base + "/t").collect()] == [(4, 5)]
+
+
+def test_batches_save_only_changes_of_the_state(spark, tmp_path):
+    landing, base = str(tmp_path / "landing"), str(tmp_path / "state")
+    for n in range(2):
+        _land(spark, f"{landing}/s{n}", [(n, 1, dt.datetime(2026, 3, 1), _line(n))])
+        q = ingest.start_latest_capture_state(ingest.line_stream(spark, f"{landing}/s*/*.parquet", ingest.CDX_LINES_SCHEMA), base + "/t", base + "/c")
+        ingest.run_until_caught_up([q])
+    assert list((tmp_path / "state/c/state").rglob("*.changelog"))
+    assert sorted(r.line_id for r in ingest.read_latest_state(spark, base + "/t").collect()) == [0, 1]
